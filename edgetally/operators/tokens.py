@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 from edgetally.functions import parse_int, split_drop_trailing, split_nonempty
 
 
-def flat_tokens(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def flat_tokens(lines: DataFrame, line: str = "line", key: str = "line_id",
+                keep: list[str] | None = None) -> DataFrame:
     """One row per token, case and inner empty tokens kept, trailing empty
-    tokens dropped: ``key, position, token``."""
-    return lines.select(key, F.posexplode(split_drop_trailing(line)).alias("position", "token"))
+    tokens dropped: ``key, position, token`` plus ``keep`` columns."""
+    return lines.select(key, *(keep or []),
+                        F.posexplode(split_drop_trailing(line)).alias("position", "token"))
 
 
-def normalized_tokens(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def normalized_tokens(lines: DataFrame, line: str = "line", key: str = "line_id",
+                      keep: list[str] | None = None) -> DataFrame:
     """One row per non-empty token of the lower-cased line."""
-    return lines.select(key, F.posexplode(split_nonempty(F.lower(line))).alias("position", "token"))
+    return lines.select(key, *(keep or []),
+                        F.posexplode(split_nonempty(F.lower(line))).alias("position", "token"))
 
 
-def integer_tokens(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def integer_tokens(lines: DataFrame, line: str = "line", key: str = "line_id",
+                   keep: list[str] | None = None) -> DataFrame:
     """One row per token that is a 32-bit integer after trimming spaces;
     positions count kept tokens only."""
     ints = F.filter(F.transform(split_nonempty(line), parse_int), lambda v: v.isNotNull())
-    return lines.select(key, F.posexplode(ints).alias("position", "value"))
+    return lines.select(key, *(keep or []), F.posexplode(ints).alias("position", "value"))
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class BatchLogTable:
             return self.spark.createDataFrame([], self.schema)
         rest = [c for c in cols if c not in self.key]
         best = F.max_by(F.struct(*rest), order)
-        return raw.groupBy(*self.key).agg(best.alias("_r")).select(*self.key, *[f"_r.{c}" for c in rest])
+        resolved = raw.groupBy(*self.key).agg(best.alias("_r")).select(*self.key, "_r.*")
+        return resolved.select(*cols)
 
 
 class SnapshotTable:
@@ -108,5 +109,5 @@ def latest_by_key(key: list[str], order: str) -> Callable[[DataFrame, DataFrame]
         rest = [c for c in cols if c not in key]
         union = current.unionByName(batch.select(*cols))
         best = F.max_by(F.struct(*rest), order)
-        return union.groupBy(*key).agg(best.alias("_r")).select(*key, *[f"_r.{c}" for c in rest])
+        return union.groupBy(*key).agg(best.alias("_r")).select(*key, "_r.*").select(*cols)
     return combine
