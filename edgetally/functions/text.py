@@ -7,7 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _c(col: Column | str) -> Column:
@@ -28,7 +29,7 @@ def split_drop_trailing(col: Column | str, sep: str = ",") -> Column:
     c = _c(col)
     s = re.escape(sep)
     return (F.when(c == "", F.array(F.lit("")))
-            .when(c.rlike(f"^(?:{s})+\\z"), _EMPTY)
+            .when(c.rlike(f"^(?:{s})+\\z"), _empty())
             .otherwise(F.split(F.regexp_replace(c, f"(?:{s})+\\z", ""), s, -1)))
 
 
