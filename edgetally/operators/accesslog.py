@@ -37,21 +37,20 @@ def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
     ``reject_reason`` (``fields``, ``time`` or ``traffic``; null when the line
     parses). Traffic is only examined on M lines.
     """
-    parts = split_all(value, "\t")
-    df = lines.withColumn("_parts", parts)
-    n = F.size("_parts")
-    level = F.get("_parts", LEVEL)
-    event_ts = strict_timestamp(F.get("_parts", TIME))
-    traffic = parse_long(F.get("_parts", TRAFFIC))
-    df = df.select(
-        "*",
-        F.coalesce(n >= MIN_FIELDS, F.lit(False)).alias("has_fields"),
-        level.alias("level"),
-        event_ts.alias("event_ts"),
-        F.get("_parts", IP).alias("ip"),
-        F.get("_parts", DOMAIN).alias("domain"),
-        traffic.alias("traffic"),
-    ).drop("_parts")
+    # Generators are optimization barriers: expressions above one are not
+    # rewritten onto its input. The first splits each line once; the second
+    # parses the fields once; later filters read the parsed columns.
+    split = lines.select("*", F.inline(F.array(F.struct(split_all(value, "\t").alias("_parts")))))
+    parts = F.col("_parts")
+    fields = F.struct(
+        F.coalesce(F.size(parts) >= MIN_FIELDS, F.lit(False)).alias("has_fields"),
+        F.get(parts, LEVEL).alias("level"),
+        strict_timestamp(F.get(parts, TIME)).alias("event_ts"),
+        F.get(parts, IP).alias("ip"),
+        F.get(parts, DOMAIN).alias("domain"),
+        parse_long(F.get(parts, TRAFFIC)).alias("traffic"),
+    )
+    df = split.select("*", F.inline(F.array(fields))).drop("_parts")
     real_time = F.col("event_ts").isNotNull() & (F.unix_micros("event_ts") != 0)
     valid = F.col("has_fields") & _is_m(F.col("level")) & real_time & F.col("traffic").isNotNull()
     reason = (F.when(~F.col("has_fields"), F.lit(REJECT_FIELDS))

@@ -17,12 +17,12 @@ from edgetally.operators.traffic import (
 )
 from edgetally.session import shared_dir, use_utc
 from edgetally.sources.documents import DocumentIndex, to_documents
-from edgetally.sources.tables import read_table
+from edgetally.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "access_lines")
+    return spread(read_table(spark, tables_dir, "access_lines"))
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from edgetally.operators.owners import (
     owner_traffic, resolve_owners, with_owner,
 )
 from edgetally.session import shared_dir, use_utc
-from edgetally.sources.tables import read_table
+from edgetally.sources.tables import read_table, spread
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    return (valid_log_rows(read_table(spark, tables_dir, "access_lines")),
+    return (valid_log_rows(spread(read_table(spark, tables_dir, "access_lines"))),
             read_table(spark, tables_dir, "domain_owners"))
 
 
