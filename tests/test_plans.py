@@ -24,7 +24,7 @@ def test_flagship_one_exchange_no_python(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Arguments: hashpartitioning") == 1
     assert "Python" not in text and "ArrowEval" not in text
-    assert "ReadSchema: struct<topic_partition:int,log_offset:bigint,value:string>" in text
+    assert "ReadSchema: struct<value:string>" in text
 
 
 def test_top_n_uses_group_limit(spark, tables):
