@@ -19,27 +19,30 @@ from pyspark.sql import types as T
 
 
 def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
-                 fn: Callable[[object, object, pd.DataFrame], Iterable[tuple]],
-                 schema: str | T.StructType, split: int = 1, split_on: list[str] | None = None,
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
+                 split: int = 1, split_on: list[str] | None = None,
                  combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Run ``fn(key, window_start, rows)`` once per (key, event-time window).
+    """Run a user function over whole (key, event-time window) groups.
 
-    ``fn`` gets the key value, the window start and a pandas frame of all the
-    window's rows, and returns output tuples matching ``schema``.
+    ``fn`` receives a pandas frame holding one or more complete windows --
+    every row of each, with the ``key`` column, ``window_start`` and, when
+    splitting, ``_slice`` -- and returns a frame matching ``schema``. Write it
+    with ``frame.groupby([...])`` to stay vectorized, or wrap a function of
+    one window with ``per_window``.
 
     The rows are hash-partitioned on (key, window) and sorted within each
-    partition, then streamed through Arrow batches: a window is handed to
-    ``fn`` as soon as its last row has passed, so a task holds one window
-    plus one batch, and Python is entered once per batch, not per window.
+    partition, then streamed through Arrow batches; a window reaches ``fn``
+    only once its last row has passed, so a task holds one open window plus
+    one batch.
 
     A window is held whole in one task. For skewed keys set ``split`` > 1:
     each window is cut into ``split`` slices by a hash of ``split_on``, ``fn``
     runs per slice and ``combine`` (a DataFrame step) merges the slices. Use
     this only for functions whose results merge, such as sums or minima.
     """
-    window_start = F.timestamp_seconds(F.floor(F.unix_seconds(ts_col) / window_s) * window_s)
-    df = rows.withColumn("_window", window_start)
-    group = [key, "_window"]
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(ts_col) / window_s) * window_s)
+    df = rows.withColumn("window_start", start)
+    group = [key, "window_start"]
     if split > 1:
         if combine is None:
             raise ValueError("splitting a window needs a combine step")
@@ -48,30 +51,52 @@ def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
         group = group + ["_slice"]
     out_schema = (schema if isinstance(schema, T.StructType)
                   else rows.sparkSession.createDataFrame([], schema).schema)
-    names = [f.name for f in out_schema.fields]
+
+    def tail_mask(pdf: pd.DataFrame) -> pd.Series:
+        mask = pd.Series(True, index=pdf.index)
+        for c in group:
+            v = pdf[c].iloc[-1]
+            mask &= pdf[c].isna() if pd.isna(v) else pdf[c].eq(v)
+        return mask
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_key, pending = None, []
+        held: list[pd.DataFrame] = []
         for pdf in batches:
-            out: list[tuple] = []
-            for gkey, part in pdf.groupby(group, sort=False, dropna=False):
-                if pending and gkey == open_key:
-                    pending.append(part)
+            if pdf.empty:
+                continue
+            if held:
+                first = pdf.iloc[:1]
+                same = all(first[c].iloc[0] == held[0][c].iloc[0] for c in group)
+                if same and tail_mask(pdf).all():
+                    held.append(pdf)
                     continue
-                if pending:
-                    whole = pd.concat(pending) if len(pending) > 1 else pending[0]
-                    out.extend(fn(open_key[0], open_key[1], whole))
-                open_key, pending = gkey, [part]
-            yield pd.DataFrame(out, columns=names)
-        if pending:
-            whole = pd.concat(pending) if len(pending) > 1 else pending[0]
-            yield pd.DataFrame(list(fn(open_key[0], open_key[1], whole)), columns=names)
+                pdf = pd.concat(held + [pdf], ignore_index=True)
+                held = []
+            tail = tail_mask(pdf)
+            ready = pdf[~tail]
+            held = [pdf[tail]]
+            if len(ready):
+                yield fn(ready)[out_schema.names]
+        if held:
+            yield fn(pd.concat(held, ignore_index=True))[out_schema.names]
 
     grouped = df.repartition(*group).sortWithinPartitions(*group)
     out = grouped.mapInPandas(run, out_schema)
     return combine(out) if split > 1 else out
 
 
+def per_window(fn: Callable[[object, object, pd.DataFrame], Iterable[tuple]],
+               key: str, columns: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Adapt ``fn(key_value, window_start, rows) -> tuples`` to ``window_apply``."""
+    def frame_fn(frame: pd.DataFrame) -> pd.DataFrame:
+        group = [c for c in (key, "window_start", "_slice") if c in frame.columns]
+        out: list[tuple] = []
+        for gkey, rows in frame.groupby(group, sort=False, dropna=False):
+            out.extend(fn(gkey[0], gkey[1], rows))
+        return pd.DataFrame(out, columns=columns)
+    return frame_fn
+
+
 def map_partitions_with(df: DataFrame, open_resource: Callable[[], object],
                         fn: Callable[[object, pd.DataFrame], pd.DataFrame],
                         schema: str | T.StructType) -> DataFrame:

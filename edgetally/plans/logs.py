@@ -123,11 +123,14 @@ def top_domains_per_minute(spark: SparkSession, tables_dir: str, n: int = 3) ->
 WINDOW_SLICES = 8
 
 
-def label_and_sum(domain: str, window_start, rows: pd.DataFrame) -> list[tuple]:
-    """User window function: label a window by the minute of its first row
-    and sum its traffic."""
-    first = pd.Timestamp(rows["event_ts"].iloc[0])
-    return [(window_start, domain, first.strftime("%Y-%m-%d %H:%M"), int(rows["traffic"].sum()))]
+def label_and_sum(frame: pd.DataFrame) -> pd.DataFrame:
+    """User window function: for each window in ``frame``, the minute of its
+    first row as the label and the sum of its traffic."""
+    keys = [c for c in ("domain", "window_start", "_slice") if c in frame.columns]
+    out = (frame.groupby(keys, sort=False)
+           .agg(first_ts=("event_ts", "first"), traffic=("traffic", "sum")).reset_index())
+    out["time"] = out["first_ts"].dt.strftime("%Y-%m-%d %H:%M")
+    return out
 
 
 def _merge_slices(slices: DataFrame) -> DataFrame:

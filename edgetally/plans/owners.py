@@ -15,7 +15,7 @@ from edgetally.operators.owners import (
     dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
     owner_traffic, resolve_owners, with_owner,
 )
-from edgetally.session import shared_dir, use_utc
+from edgetally.session import ensure_checkpoint_dir, shared_dir, use_utc
 from edgetally.sources.tables import read_table, spread
 
 
@@ -71,14 +71,15 @@ def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_domain_minute_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registered domain times every minute of the log span.
 
-    The span's first and last minutes are two scalars fetched with one
-    aggregate; the grid itself is generated on the executors.
+    The log is read once: its per-minute sums are checkpointed to the shared
+    folder, the span's first and last minutes (two scalars) are read from
+    that small table, and the grid is generated on the executors.
     """
     rows, owners = _inputs(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
     per_minute = (rows.groupBy(minute_start("event_ts").alias("_minute"), "domain")
-                  .agg(F.sum("traffic").alias("traffic")))
-    bounds = rows.agg(F.min(minute_start("event_ts")).alias("lo"),
-                      F.max(minute_start("event_ts")).alias("hi")).first()
+                  .agg(F.sum("traffic").alias("traffic"))).checkpoint(eager=True)
+    bounds = per_minute.agg(F.min("_minute").alias("lo"), F.max("_minute").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "time string, domain string, traffic bigint")
     return dense_minute_grid(per_minute, owners, bounds["lo"], bounds["hi"])

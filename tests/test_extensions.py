@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from edgetally.operators.extensions import map_partitions_with, window_apply
+from edgetally.operators.extensions import map_partitions_with, per_window, window_apply
 from edgetally.plans import logs
 
 
@@ -23,7 +23,8 @@ def test_window_apply_sees_whole_windows(spark):
     def size(key, window_start, frame):
         return [(key, window_start, len(frame))]
 
-    got = window_apply(df, "domain", "event_ts", 60, size, "domain string, w timestamp, n long").collect()
+    fn = per_window(size, "domain", ["domain", "w", "n"])
+    got = window_apply(df, "domain", "event_ts", 60, fn, "domain string, w timestamp, n long").collect()
     assert sorted((r["domain"], r["n"]) for r in got) == [("a", 2), ("a", 3), ("b", 1)]
 
 
