@@ -30,7 +30,7 @@ def _is_m(level: Column) -> Column:
 
 
 def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add parsed fields and the verdict for each line.
+    """Add parsed fields and the classification of each line.
 
     Added columns: ``has_fields`` (at least 7 fields), ``level``, ``event_ts``, ``ip``, ``domain``, ``traffic``,
     ``valid`` (level M, real time other than the epoch, 64-bit traffic) and

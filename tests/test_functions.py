@@ -10,7 +10,7 @@ from edgetally.functions import (
 
 
 def java_split(s: str, sep: str = ",") -> list[str]:
-    """Reference: split on a literal separator, then drop trailing empties;
+    """Brute-force model: split on a literal separator, then drop trailing empties;
     the empty string gives one empty token."""
     if s == "":
         return [""]
@@ -30,7 +30,7 @@ def test_split_drop_trailing_cases(spark):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="ab,é ", max_size=12), min_size=1, max_size=8))
-def test_split_drop_trailing_matches_reference(spark, lines):
+def test_split_drop_trailing_matches_model(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "s string")
     rows = df.select("s", split_drop_trailing("s").alias("t")).collect()
     for r in rows:

@@ -9,7 +9,7 @@ BASE = dt.datetime(2024, 1, 1, 10, 0, 0)
 
 
 def brute_force(rows, disorder=10, window=60):
-    """Sequential reference: rows are (arrival, partition, offset, event)."""
+    """Sequential model: rows are (arrival, partition, offset, event)."""
     out, best = {}, None
     for arrival, part, off, event in sorted(rows):
         mark = None if best is None else best - dt.timedelta(seconds=disorder)
@@ -38,7 +38,7 @@ def test_late_rows_in_arrival_order(spark):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 400), st.integers(0, 2), st.integers(-200, 400)), min_size=1, max_size=60),
        st.integers(1, 5))
-def test_matches_sequential_reference(spark, spec, partitions):
+def test_matches_sequential_model(spark, spec, partitions):
     rows = [(BASE + dt.timedelta(seconds=a), p, i, BASE + dt.timedelta(seconds=e))
             for i, (a, p, e) in enumerate(spec)]
     assert run(spark, rows, partitions) == brute_force(rows)
