@@ -22,3 +22,14 @@ def parse_long(col: Column | str) -> Column:
 def parse_int(col: Column | str) -> Column:
     """Signed 32-bit integer after trimming spaces; null when not exactly that."""
     return _parse(col, "int")
+
+
+def int32_big_endian(col: Column | str) -> Column:
+    """Four big-endian bytes as a signed 32-bit integer; null for other lengths.
+
+    Wide-column stores often keep integers in this binary form.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    unsigned = F.conv(F.hex(c), 16, 10).cast("bigint")
+    signed = F.when(unsigned >= 2 ** 31, unsigned - 2 ** 32).otherwise(unsigned)
+    return F.when(F.length(c) == 4, signed.cast("int"))

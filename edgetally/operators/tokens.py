@@ -38,3 +38,25 @@ def token_counts(tokens: DataFrame) -> DataFrame:
 
 def distinct_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select("token").distinct()
+
+
+class SplitTokens:
+    """Table function for SQL users: one row per comma-separated token,
+    trailing empty tokens dropped, case kept (same rules as ``flat_tokens``).
+
+    Register with ``spark.udtf.register("split_tokens", udtf(SplitTokens,
+    returnType="position int, token string"))`` and call
+    ``SELECT ... FROM lines, LATERAL split_tokens(line)``. The built-in
+    ``flat_tokens`` is faster; this is the extension point for custom rules.
+    """
+
+    def eval(self, line: str):
+        if line is None:
+            return
+        parts = line.split(",")
+        while parts and parts[-1] == "":
+            parts.pop()
+        if line == "":
+            parts = [""]
+        for i, token in enumerate(parts):
+            yield i, token

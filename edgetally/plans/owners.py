@@ -113,18 +113,26 @@ class OwnerLookup:
         self.owners = {}
 
 
+# Largest owner table a task loads whole, in rows.
+LOOKUP_MAX_ROWS = 2_000_000
+
+
 def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
-                               lookup_path: str | None = None) -> DataFrame:
+                               lookup_path: str | None = None,
+                               max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """The owner enrichment with one lookup resource per data partition.
 
     The resolved owner table is written to a shared folder first; each
     partition opens it once, maps its batches, and closes it at the end, also
     on failure. The lookup key is computed in Spark so its case mapping is
-    the same as the join's.
+    the same as the join's. A table above ``max_rows`` is not loaded into
+    tasks; the enrichment then runs as a join.
     """
     rows, owners = _inputs(spark, tables_dir)
     path = lookup_path or shared_dir(spark, "owner-lookup")
     resolve_owners(owners).write.mode("overwrite").parquet(path)
+    if spark.read.parquet(path).count() > max_rows:
+        return with_owner(rows, owners).select(*LOG_ROW, "user_id")
     keyed = rows.withColumn("_key", domain_key("domain"))
 
     def enrich(resource: OwnerLookup, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -138,11 +146,17 @@ def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
 
 
 def unregistered_domain_lines(spark: SparkSession, tables_dir: str,
-                              side_dir: str | None = None) -> DataFrame:
+                              side_dir: str | None = None,
+                              max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Valid records whose exact domain text is not listed in the registered
-    domain file, which is written first and shipped to every task."""
+    domain file, which is written first and shipped to every task. A list
+    above ``max_rows`` lines is not shipped; the filter then runs as an anti
+    join."""
     rows, owners = _inputs(spark, tables_dir)
+    listed = owners.where(F.col("domain").isNotNull())
+    if listed.count() > max_rows:
+        return rows.select(*LOG_ROW).join(listed.select("domain").distinct(), "domain", "left_anti") \
+            .select(*LOG_ROW)
     folder = side_dir or shared_dir(spark, "registered-domains")
-    name = ship_side_file(owners.where(F.col("domain").isNotNull()), "domain", folder)
+    name = ship_side_file(listed, "domain", folder)
     return filter_by_side_file(rows.select(*LOG_ROW), "domain", name, keep_listed=False)
-

@@ -53,3 +53,11 @@ def test_job_matches_oracle(spark, request, name, which):
     got = rows_of_spark(JOBS[name](spark, folder))
     want = rows_of_duck(duck(folder), oracle_sql(name))
     assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("job", [owners.per_partition_owner_lookup, owners.unregistered_domain_lines])
+def test_fallback_beyond_size_limit(spark, tables, job):
+    name = job.__name__
+    got = rows_of_spark(job(spark, tables, max_rows=0))
+    want = rows_of_duck(duck(tables), oracle_sql(name))
+    assert not diff(got, want), diff(got, want)
