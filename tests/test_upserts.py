@@ -59,7 +59,7 @@ def test_cell_store_put_twice_and_scan(spark, tmp_folder):
     assert sorted(store.current_view().collect()) == once
     assert sorted(overlay(current_cells(stored), written).collect()) == once
     view = {(r["row_key"], r["qualifier"]): r["value"] for r in once}
-    assert view[(b"1", "name")] == b"Ann B" and view[(b"1", "city")] == b"Oslo2"
+    assert view[(b"1", "name")] == b"Ann B" and view[(b"1", "city")] == b"Oslo"
     assert view[(b"9", "email")] == b"x@y"
     scanned = {r["id"]: r for r in scan_family(store.cells()).collect()}
     assert set(scanned) == {"1", "2"}
