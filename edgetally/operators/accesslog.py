@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgetally.functions import parse_long, split_all, strict_timestamp
 
 # Field positions of a log line, counting from 0.
-LEVEL, TIME, IP, DOMAIN, TRAFFIC = 2, 3, 4, 5, 6
+COUNTRY, LEVEL, TIME, IP, DOMAIN, TRAFFIC = 1, 2, 3, 4, 5, 6
 MIN_FIELDS = 7
 
 RECORD_KEYS = ["topic_partition", "log_offset"]
@@ -32,7 +32,7 @@ def _is_m(level: Column) -> Column:
 def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add parsed fields and the classification of each line.
 
-    Added columns: ``has_fields`` (at least 7 fields), ``level``, ``event_ts``, ``ip``, ``domain``, ``traffic``,
+    Added columns: ``has_fields`` (at least 7 fields), ``country``, ``level``, ``event_ts``, ``ip``, ``domain``, ``traffic``,
     ``valid`` (level M, real time other than the epoch, 64-bit traffic) and
     ``reject_reason`` (``fields``, ``time`` or ``traffic``; null when the line
     parses). Traffic is only examined on M lines.
@@ -44,6 +44,7 @@ def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
     parts = F.col("_parts")
     fields = F.struct(
         F.coalesce(F.size(parts) >= MIN_FIELDS, F.lit(False)).alias("has_fields"),
+        F.get(parts, COUNTRY).alias("country"),
         F.get(parts, LEVEL).alias("level"),
         strict_timestamp(F.get(parts, TIME)).alias("event_ts"),
         F.get(parts, IP).alias("ip"),

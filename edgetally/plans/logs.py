@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgetally.functions import hour_label
 from edgetally.operators.accesslog import LOG_ROW, dedup_records, log_rejects, valid_log_rows
 from edgetally.operators.extensions import window_apply
 from edgetally.operators.lateness import ARRIVAL_ORDER, mark_late
@@ -169,3 +170,22 @@ def domain_traffic_documents(spark: SparkSession, tables_dir: str,
         index.upsert(docs, batch_id=0)
     return index.read()
 
+
+
+def country_traffic_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and record count per client country field per UTC hour, from
+    the country field the per-minute job ignores (text as written; may be
+    empty)."""
+    rows = valid_log_rows(_lines(spark, tables_dir), extra=["country"])
+    return (rows.groupBy(F.date_trunc("hour", "event_ts").alias("_hour"), "country")
+            .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines"))
+            .select(hour_label("_hour").alias("hour"), "country", "traffic", "lines"))
+
+
+def late_share_per_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain: valid records, records a 10-second watermark would drop,
+    and their share -- the figure for tuning the allowed disorder."""
+    marked = _marked(spark, tables_dir)
+    return (marked.groupBy("domain")
+            .agg(F.count(F.lit(1)).alias("valid_lines"), F.count_if("late").alias("late_lines"))
+            .withColumn("late_share", F.col("late_lines") / F.col("valid_lines")))

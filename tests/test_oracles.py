@@ -21,6 +21,8 @@ JOBS = {
     "group_top_n": logs.busiest_minutes_per_domain,
     "top_domains_per_minute": logs.top_domains_per_minute,
     "event_time_window_apply": logs.event_time_window_apply,
+    "country_traffic_per_hour": logs.country_traffic_per_hour,
+    "late_share_per_domain": logs.late_share_per_domain,
     "domain_owner_map": owners.domain_owner_map,
     "owner_traffic_per_minute": owners.owner_traffic_per_minute,
     "owner_traffic_daily": owners.owner_traffic_daily,
