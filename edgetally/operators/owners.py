@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions import day_label, minute_label, minute_start
-from edgetally.operators.joins import broadcast_if_small, outer_join_marked
+from edgetally.operators.joins import (
+    DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, outer_join_marked,
+)
 
 NO_OWNER = "-"
 
@@ -46,13 +48,16 @@ def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     return keyed.join(resolved, "domain_key", "left").drop("domain_key")
 
 
-def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute") -> DataFrame:
+def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute",
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Traffic per (period, owner); ``-`` collects domains with no owner.
 
-    The log is first reduced to (period, domain key) sums, so only that small
-    aggregate meets the owner table; a hot domain is one row per period.
-    ``period`` is ``minute`` (column ``time``) or ``day`` (column ``day``,
-    with a ``lines`` count).
+    When the resolved owner table fits a broadcast (checked by counting it),
+    each row is joined map-side and one partial-then-final aggregate follows:
+    a single exchange. A larger owner table is met by the log's (period,
+    domain key) sums instead, so the shuffled join carries one row per domain
+    and period rather than one per record. ``period`` is ``minute`` (column
+    ``time``) or ``day`` (column ``day``, with a ``lines`` count).
     """
     if period == "minute":
         bucket, label, name = minute_start("event_ts"), minute_label, "time"
@@ -60,10 +65,15 @@ def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute") ->
         bucket, label, name = F.date_trunc("day", "event_ts"), day_label, "day"
     else:
         raise ValueError(f"unknown period {period!r}")
-    pre = (rows.groupBy(bucket.alias("_bucket"), domain_key("domain").alias("domain_key"))
-           .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
-    resolved = broadcast_if_small(resolve_owners(owners))
-    joined = pre.join(resolved, "domain_key", "left")
+    resolved = resolve_owners(owners)
+    keyed = rows.select(bucket.alias("_bucket"), domain_key("domain").alias("domain_key"), "traffic")
+    if fits_broadcast(resolved, broadcast_rows):
+        joined = (keyed.join(F.broadcast(resolved), "domain_key", "left")
+                  .withColumn("lines", F.lit(1)))
+    else:
+        pre = (keyed.groupBy("_bucket", "domain_key")
+               .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
+        joined = pre.join(resolved, "domain_key", "left")
     out = (joined.groupBy("_bucket", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
            .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines")))
     cols = [label("_bucket").alias(name), "user_id", "traffic"]

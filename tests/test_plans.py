@@ -37,8 +37,26 @@ def test_owner_lookup_broadcasts_small_side(spark, tables):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_owner_traffic_pre_aggregates_before_join(spark, tables):
-    text = formatted(owners.owner_traffic_per_minute(spark, tables), "extended")
-    physical = text.split("== Physical Plan ==")[1]
-    join_at = physical.find("BroadcastHashJoin")
-    assert join_at > 0 and "HashAggregate" in physical[join_at:]
+def test_owner_traffic_one_exchange_when_broadcast(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = formatted(owners.owner_traffic_per_minute(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in text
+    # One exchange resolves the small owner table; the log is shuffled once.
+    assert text.count("Arguments: hashpartitioning") == 2
+    assert text.count("Arguments: hashpartitioning(_bucket") == 1
+
+
+def test_owner_traffic_pre_aggregates_for_large_owner_tables(spark, tables):
+    from edgetally.operators.accesslog import valid_log_rows
+    from edgetally.operators.owners import owner_traffic
+    from edgetally.sources.tables import read_table
+    rows = valid_log_rows(read_table(spark, tables, "access_lines"))
+    owner_rows = read_table(spark, tables, "domain_owners")
+    big = owner_traffic(rows, owner_rows, broadcast_rows=0)
+    small = owner_traffic(rows, owner_rows)
+    assert sorted(big.collect()) == sorted(small.collect())
+    physical = formatted(big, "extended").split("== Physical Plan ==")[1]
+    assert physical.count("HashAggregate") >= 4
