@@ -182,10 +182,6 @@ def start_minute_buckets(lines: DataFrame, ts: str, out_path: str, checkpoint: s
                            partition_by=["bucket"])
 
 
-def windowed(df: DataFrame, ts: str, duration: str, slide: str | None = None) -> Column:
-    return F.window(ts, duration, slide) if slide else F.window(ts, duration)
-
-
 def start_window_upserts(agg: DataFrame, key: list[str], table_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Write a windowed aggregate in update mode into a keyed table.

@@ -1,8 +1,6 @@
 import os
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from edgetally.operators.extensions import map_partitions_with, per_window, window_apply
 from edgetally.plans import logs
