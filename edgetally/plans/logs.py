@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions import hour_label
-from edgetally.operators.accesslog import LOG_ROW, dedup_records, log_rejects, valid_log_rows
+from edgetally.operators.accesslog import (
+    LOG_ROW, dedup_records, log_rejects, stage_log, staged_valid_rows, valid_log_rows,
+)
 from edgetally.operators.extensions import window_apply
 from edgetally.operators.lateness import ARRIVAL_ORDER, mark_late
 from edgetally.operators.ranking import first_n, top_n_per_group
@@ -36,20 +38,17 @@ def malformed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_rejects(_lines(spark, tables_dir))
 
 
-def write_rejects(lines: DataFrame, folder: str) -> None:
-    log_rejects(lines).write.mode("overwrite").parquet(folder)
-
-
 def domain_traffic_per_minute(spark: SparkSession, tables_dir: str,
-                              rejects_dir: str | None = None) -> DataFrame:
+                              stage_dir: str | None = None) -> DataFrame:
     """Traffic per domain per event-time minute over the whole log.
 
-    Malformed lines are written to ``rejects_dir`` (a fresh shared folder by
-    default) before the result is returned.
+    The raw log is read once: it is parsed into a staged table (a fresh
+    shared folder unless ``stage_dir`` is given) whose ``outcome=reject``
+    partition is the rejects table; the sums read the narrow valid rows.
     """
-    lines = _lines(spark, tables_dir)
-    write_rejects(lines, rejects_dir or shared_dir(spark, "access-rejects"))
-    return traffic_per_minute(valid_log_rows(lines))
+    folder = stage_dir or shared_dir(spark, "access-staged")
+    stage_log(_lines(spark, tables_dir), folder)
+    return traffic_per_minute(staged_valid_rows(spark, folder))
 
 
 def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:

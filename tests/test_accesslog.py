@@ -62,3 +62,11 @@ def test_error_rate(spark):
     r = rows[0]
     assert (r["m_lines"], r["e_lines"]) == (5, 1)
     assert abs(r["error_share"] - 1 / 6) < 1e-12
+
+
+def test_staged_log_splits_outcomes(spark, tmp_folder):
+    from edgetally.operators.accesslog import stage_log, staged_rejects, staged_valid_rows
+    df = lines_df(spark)
+    stage_log(df, f"{tmp_folder}/staged")
+    assert sorted(staged_valid_rows(spark, f"{tmp_folder}/staged").collect()) == sorted(valid_log_rows(df).collect())
+    assert sorted(staged_rejects(spark, f"{tmp_folder}/staged").collect()) == sorted(log_rejects(df).collect())

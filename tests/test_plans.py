@@ -24,7 +24,14 @@ def test_flagship_one_exchange_no_python(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Arguments: hashpartitioning") == 1
     assert "Python" not in text and "ArrowEval" not in text
-    assert "ReadSchema: struct<value:string>" in text
+    assert "PartitionFilters: [isnotnull(outcome" in text
+    assert "ReadSchema: struct<event_ts:timestamp,domain:string,traffic:bigint>" in text
+
+
+def test_parse_reads_only_needed_columns(spark, tables):
+    text = formatted(logs.access_log_parse(spark, tables))
+    assert "ReadSchema: struct<topic_partition:int,log_offset:bigint,value:string>" in text
+    assert text.count("Generate") >= 2 and "Python" not in text
 
 
 def test_top_n_uses_group_limit(spark, tables):
