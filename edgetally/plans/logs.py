@@ -28,14 +28,23 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "access_lines"))
 
 
-def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed valid rows: topic_partition, log_offset, event_ts, domain, traffic."""
-    return valid_log_rows(_lines(spark, tables_dir))
+def access_log_parse(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Typed valid rows: topic_partition, log_offset, event_ts, domain, traffic.
+
+    Parsed into a staged table whose ``outcome=reject`` partition is the
+    rejects output (a fresh shared folder unless ``stage_dir`` is given).
+    """
+    folder = stage_dir or shared_dir(spark, "access-staged")
+    stage_log(_lines(spark, tables_dir), folder)
+    return staged_valid_rows(spark, folder)
 
 
-def malformed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejects table: lines that fail to parse, with the first failing check."""
-    return log_rejects(_lines(spark, tables_dir))
+def malformed_log_lines(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Rejects table: lines that fail to parse, with the first failing check,
+    written to ``rejects_dir`` (a fresh shared folder by default) and read back."""
+    folder = rejects_dir or shared_dir(spark, "access-rejects")
+    log_rejects(_lines(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def domain_traffic_per_minute(spark: SparkSession, tables_dir: str,

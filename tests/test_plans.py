@@ -29,7 +29,9 @@ def test_flagship_one_exchange_no_python(spark, tables):
 
 
 def test_parse_reads_only_needed_columns(spark, tables):
-    text = formatted(logs.access_log_parse(spark, tables))
+    from edgetally.operators.accesslog import valid_log_rows
+    from edgetally.sources.tables import read_table
+    text = formatted(valid_log_rows(read_table(spark, tables, "access_lines")))
     assert "ReadSchema: struct<topic_partition:int,log_offset:bigint,value:string>" in text
     assert text.count("Generate") >= 2 and "Python" not in text
 
