@@ -33,3 +33,7 @@ class DocumentIndex:
     def read(self) -> DataFrame:
         """Current content: per id, the document of the latest batch."""
         return self._log.read()
+
+    def compact(self) -> None:
+        """Fold the batches written so far into one snapshot."""
+        self._log.compact()

@@ -44,16 +44,43 @@ class BatchLogTable:
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, order: str = "batch_id") -> DataFrame:
-        """One row per key: the row with the largest ``order`` value."""
+        """One row per key: the row with the largest ``order`` value.
+
+        Starts from the latest compacted snapshot, when there is one, and
+        reads only the batches written after it (pruned by ``batch_id``).
+        """
         cols = [f.name for f in self.schema.fields]
         raw = _read_or_none(self.spark, self.path)
         if raw is None:
             return self.spark.createDataFrame([], self.schema)
+        upto = self._snapshot_upto()
+        if upto is not None:
+            base = (self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
+                    .withColumn("batch_id", F.lit(upto)))
+            raw = base.unionByName(raw.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
         rest = [c for c in cols if c not in self.key]
         best = F.max_by(F.struct(*rest), order)
         resolved = raw.groupBy(*self.key).agg(best.alias("_r")).select(*self.key, "_r.*")
         return resolved.select(*cols)
 
+    def _snapshot_upto(self) -> int | None:
+        snaps = _read_or_none(self.spark, f"{self.path}/_snapshots")
+        if snaps is None or "upto" not in snaps.columns:
+            return None
+        return snaps.agg(F.max("upto")).first()[0]
+
+    def compact(self) -> int | None:
+        """Write the resolved content as a snapshot up to the latest batch, so
+        later reads merge only newer batches. Returns that batch id."""
+        raw = _read_or_none(self.spark, self.path)
+        if raw is None:
+            return None
+        upto = raw.agg(F.max("batch_id")).first()[0]
+        if upto is None or upto == self._snapshot_upto():
+            return upto
+        self.read().write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={int(upto)}")
+        return upto
+
 
 class SnapshotTable:
     """Whole-table versions with a commit log."""

@@ -36,10 +36,13 @@ def windowed_domain_traffic(records: DataFrame, key: Column | None = None,
 
 
 def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_path: str,
-                                checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+                                checkpoint: str, trigger: dict | None = None,
+                                compact_every: int = 100) -> list[StreamingQuery]:
     """Flagship stream: per-minute domain traffic upserted into a document
     index once each window closes, and malformed lines appended to a rejects
     folder. Two queries over the same source, each with its own checkpoint.
+    Every ``compact_every`` batches the index folds its batches into a
+    snapshot, so reads stay proportional to recent batches.
     """
     index = DocumentIndex(records.sparkSession, index_path)
     windows = windowed_domain_traffic(records).select(
@@ -47,6 +50,8 @@ def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_pat
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         index.upsert(to_documents(batch, ["time", "domain"], ["time", "domain", "traffic"]), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            index.compact()
 
     traffic = _trigger(windows.writeStream.outputMode("append").foreachBatch(upsert)
                        .option("checkpointLocation", f"{checkpoint}/traffic"), trigger).start()
@@ -183,13 +188,14 @@ def start_minute_buckets(lines: DataFrame, ts: str, out_path: str, checkpoint: s
 
 
 def start_window_upserts(agg: DataFrame, key: list[str], table_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 100) -> StreamingQuery:
     """Write a windowed aggregate in update mode into a keyed table.
 
     Every micro-batch emits the new value of the windows it touched; the
     table keeps, per key, the value of the latest batch. Watermarks evict
     closed windows from state, and windows still open at the end of the
-    input are present too, unlike append mode.
+    input are present too, unlike append mode. Every ``compact_every``
+    batches the table folds its batches into a snapshot.
     """
     cols = agg.columns
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in agg.schema.fields)
@@ -197,6 +203,8 @@ def start_window_upserts(agg: DataFrame, key: list[str], table_path: str, checkp
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.select(*cols), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact()
 
     return _trigger(agg.writeStream.outputMode("update").foreachBatch(upsert)
                     .option("checkpointLocation", checkpoint), trigger).start()

@@ -64,3 +64,15 @@ def test_cell_store_put_twice_and_scan(spark, tmp_folder):
     scanned = {r["id"]: r for r in scan_family(store.cells()).collect()}
     assert set(scanned) == {"1", "2"}
     assert scanned["1"]["age"] == "21" and scanned["2"]["city"] == " " and scanned["2"]["name"] is None
+
+
+def test_batch_log_compaction_keeps_content(spark, tmp_folder):
+    from edgetally.sources.upserts import BatchLogTable
+    table = BatchLogTable(spark, f"{tmp_folder}/log", ["k"], "k string, v bigint")
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
+    table.write(spark.createDataFrame([("a", 3)], "k string, v bigint"), 1)
+    assert table.compact() == 1
+    table.write(spark.createDataFrame([("b", 5), ("c", 7)], "k string, v bigint"), 2)
+    table.write(spark.createDataFrame([("a", 9)], "k string, v bigint"), 1)
+    got = {r["k"]: r["v"] for r in table.read().collect()}
+    assert got == {"a": 3, "b": 5, "c": 7}
