@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stream state (open windows, dedup keys) lives in RocksDB on local disk
+    # rather than on the JVM heap; commits write only the changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -22,7 +27,8 @@ def build_session(app: str = "edgetally", master: str | None = None,
     """Get or create a session with the settings the jobs assume.
 
     Times are UTC, adaptive execution is on (runtime partition coalescing and
-    skew-join splitting) and Arrow carries data to pandas functions.
+    skew-join splitting), Arrow carries data to pandas functions and stream
+    state is kept in RocksDB.
     """
     builder = SparkSession.builder.appName(app)
     if master:

@@ -89,17 +89,23 @@ class SnapshotTable:
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = spark.createDataFrame([], schema).schema
 
-    def committed(self) -> list[int]:
-        log = _read_or_none(self.spark, f"{self.path}/_commits")
-        if log is None:
-            return []
-        return sorted(r["batch_id"] for r in log.select("batch_id").distinct().collect())
+    def _log(self) -> DataFrame | None:
+        return _read_or_none(self.spark, f"{self.path}/_commits")
+
+    def latest(self) -> int | None:
+        """The last committed batch id (one aggregate over the commit log)."""
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
 
     def read(self) -> DataFrame:
-        done = self.committed()
-        if not done:
+        last = self.latest()
+        if last is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={done[-1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={last}")
 
     def merge(self, batch: DataFrame, batch_id: int,
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
@@ -108,8 +114,7 @@ class SnapshotTable:
         ``combine(current, batch)`` returns the new table content.
         """
         batch_id = int(batch_id)
-        done = self.committed()
-        if batch_id in done:
+        if self.is_committed(batch_id):
             return False
         current = self.read()
         cols = [f.name for f in self.schema.fields]

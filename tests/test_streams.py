@@ -59,9 +59,10 @@ def test_incremental_merge_replay_is_noop(spark, tmp_folder):
     table = SnapshotTable(spark, f"{tmp_folder}/t", "time string, domain string, traffic bigint")
     got = {r["time"]: r["traffic"] for r in table.read().collect()}
     assert got == {"2024-01-01 10:00": 3, "2024-01-01 10:05": 5}
-    done = table.committed()
+    last = table.latest()
+    assert table.is_committed(last)
     assert not table.merge(spark.createDataFrame([("2024-01-01 10:00", "a.test", 100)], table.schema),
-                           done[-1], lambda a, b: a)
+                           last, lambda a, b: a)
     assert {r["time"]: r["traffic"] for r in table.read().collect()} == got
 
 
