@@ -25,6 +25,24 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": CHECKPOINT_EVERY}))
 
 
+def _start(writer, spark, partitions: int | None) -> StreamingQuery:
+    """Start a stream with ``partitions`` shuffle and state partitions.
+
+    A stream copies the session settings when it starts and keeps its state
+    partitioning in the checkpoint, so the setting applies to this stream
+    only and survives restarts; batch jobs keep the session's own value.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def windowed_domain_traffic(records: DataFrame, key: Column | None = None,
                             allowed_disorder: str = "10 seconds") -> DataFrame:
     """Valid rows -> 60-second event-time windows per domain (or ``key``),
@@ -37,7 +55,8 @@ def windowed_domain_traffic(records: DataFrame, key: Column | None = None,
 
 def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_path: str,
                                 checkpoint: str, trigger: dict | None = None,
-                                compact_every: int = 100) -> list[StreamingQuery]:
+                                compact_every: int = 100,
+                                partitions: int | None = None) -> list[StreamingQuery]:
     """Flagship stream: per-minute domain traffic upserted into a document
     index once each window closes, and malformed lines appended to a rejects
     folder. Two queries over the same source, each with its own checkpoint.
@@ -53,16 +72,20 @@ def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_pat
         if compact_every and batch_id % compact_every == compact_every - 1:
             index.compact()
 
-    traffic = _trigger(windows.writeStream.outputMode("append").foreachBatch(upsert)
-                       .option("checkpointLocation", f"{checkpoint}/traffic"), trigger).start()
-    rejects = _trigger(log_rejects(records).writeStream.format("parquet")
-                       .option("path", rejects_path)
-                       .option("checkpointLocation", f"{checkpoint}/rejects"), trigger).start()
+    spark = records.sparkSession
+    traffic = _start(_trigger(windows.writeStream.outputMode("append").foreachBatch(upsert)
+                              .option("checkpointLocation", f"{checkpoint}/traffic"), trigger),
+                     spark, partitions)
+    rejects = _start(_trigger(log_rejects(records).writeStream.format("parquet")
+                              .option("path", rejects_path)
+                              .option("checkpointLocation", f"{checkpoint}/rejects"), trigger),
+                     spark, partitions)
     return [traffic, rejects]
 
 
 def start_owner_traffic_stream(records: DataFrame, owners: DataFrame, out_path: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                               checkpoint: str, trigger: dict | None = None,
+                               partitions: int | None = None) -> StreamingQuery:
     """Per-owner traffic per event-time minute: each streamed row joins the
     static, broadcast owner table; windows are written once, when closed."""
     rows = valid_log_rows(records).withWatermark("event_ts", "10 seconds")
@@ -72,22 +95,23 @@ def start_owner_traffic_stream(records: DataFrame, owners: DataFrame, out_path:
                           F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
            .agg(F.sum("traffic").alias("traffic"))
            .select(minute_label("window.start").alias("time"), "user_id", "traffic"))
-    return _trigger(agg.writeStream.outputMode("append").format("parquet")
-                    .option("path", out_path).option("checkpointLocation", checkpoint),
-                    trigger).start()
+    return _start(_trigger(agg.writeStream.outputMode("append").format("parquet")
+                           .option("path", out_path).option("checkpointLocation", checkpoint),
+                           trigger), records.sparkSession, partitions)
 
 
 def start_topic_copy(records: DataFrame, out_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write every consumed record's ``topic_partition, log_offset, value``
     to parquet files exactly once (file sink plus checkpoint)."""
-    return _trigger(records.select("topic_partition", "log_offset", "value")
-                    .writeStream.format("parquet").option("path", out_path)
-                    .option("checkpointLocation", checkpoint), trigger).start()
+    return _start(_trigger(records.select("topic_partition", "log_offset", "value")
+                           .writeStream.format("parquet").option("path", out_path)
+                           .option("checkpointLocation", checkpoint), trigger),
+                  records.sparkSession, partitions)
 
 
 def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's per-minute traffic into a table keyed by
     (time, domain): new keys are inserted, existing keys add the batch's
     traffic. Committed batches are recorded, so a replayed batch is skipped."""
@@ -97,12 +121,14 @@ def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(traffic_per_minute(valid_log_rows(batch)), batch_id, combine)
 
-    return _trigger(records.writeStream.foreachBatch(merge)
-                    .option("checkpointLocation", checkpoint), trigger).start()
+    return _start(_trigger(records.writeStream.foreachBatch(merge)
+                           .option("checkpointLocation", checkpoint), trigger),
+                  records.sparkSession, partitions)
 
 
 def start_student_append(lines: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                         trigger: dict | None = None, jdbc: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, jdbc: dict | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Parse ``id,name,age`` lines and append accepted records to the
     student table; unparseable lines go to the quarantine table. Appends are
     at least once: a replayed batch appends again."""
@@ -122,12 +148,13 @@ def start_student_append(lines: DataFrame, table_path: str, rejects_path: str, c
         finally:
             parsed.unpersist()
 
-    return _trigger(lines.writeStream.foreachBatch(write)
-                    .option("checkpointLocation", checkpoint), trigger).start()
+    return _start(_trigger(lines.writeStream.foreachBatch(write)
+                           .option("checkpointLocation", checkpoint), trigger),
+                  lines.sparkSession, partitions)
 
 
 def start_student_upsert(lines: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep one row per student id, the line with the largest ``line_id``
     winning; default records of short lines are not merged."""
     table = SnapshotTable(lines.sparkSession, table_path,
@@ -139,29 +166,31 @@ def start_student_upsert(lines: DataFrame, table_path: str, checkpoint: str,
         records = parsed.where(F.col("reject_reason").isNull() & ~F.col("short"))
         table.merge(records.select("id", "name", "age", "line_id"), batch_id, combine)
 
-    return _trigger(lines.writeStream.foreachBatch(merge)
-                    .option("checkpointLocation", checkpoint), trigger).start()
+    return _start(_trigger(lines.writeStream.foreachBatch(merge)
+                           .option("checkpointLocation", checkpoint), trigger),
+                  lines.sparkSession, partitions)
 
 
 def start_file_sink(df: DataFrame, out_path: str, checkpoint: str, fmt: str = "parquet",
-                    trigger: dict | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, partition_by: list[str] | None = None,
+                    partitions: int | None = None) -> StreamingQuery:
     """Append a stream to files exactly once."""
     writer = df.writeStream.format(fmt).option("path", out_path).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, trigger).start()
+    return _start(_trigger(writer, trigger), df.sparkSession, partitions)
 
 
 def start_topic_publish(lines: DataFrame, topic: str, checkpoint: str,
                         bootstrap_servers: str | None = None, folder: str | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Publish each line as an unkeyed UTF-8 record. At least once: a
     replayed batch may publish again."""
     if bootstrap_servers:
         out = lines.select(F.col("value").cast("binary").alias("value"))
         writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("topic", topic).option("checkpointLocation", checkpoint))
-        return _trigger(writer, trigger).start()
+        return _start(_trigger(writer, trigger), lines.sparkSession, partitions)
     records = lines.select(F.lit(None).cast("binary").alias("key"),
                            F.encode("value", "UTF-8").alias("value"),
                            F.lit(topic).alias("topic"),
@@ -169,7 +198,7 @@ def start_topic_publish(lines: DataFrame, topic: str, checkpoint: str,
                            F.lit(None).cast("bigint").alias("offset"),
                            F.current_timestamp().alias("timestamp"),
                            F.lit(0).alias("timestampType"))
-    return start_file_sink(records, folder, checkpoint, trigger=trigger)
+    return start_file_sink(records, folder, checkpoint, trigger=trigger, partitions=partitions)
 
 
 def minute_bucket(ts: Column | str) -> Column:
@@ -178,17 +207,18 @@ def minute_bucket(ts: Column | str) -> Column:
 
 
 def start_minute_buckets(lines: DataFrame, ts: str, out_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write lines as text into one folder per minute of ``ts``, rolling
     files at every trigger (2 seconds by default), exactly once."""
     out = lines.select(F.col("line").alias("value"), minute_bucket(ts).alias("bucket"))
     return start_file_sink(out, out_path, checkpoint, fmt="text",
                            trigger=trigger or {"processingTime": FILE_ROLL_EVERY},
-                           partition_by=["bucket"])
+                           partition_by=["bucket"], partitions=partitions)
 
 
 def start_window_upserts(agg: DataFrame, key: list[str], table_path: str, checkpoint: str,
-                         trigger: dict | None = None, compact_every: int = 100) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 100,
+                         partitions: int | None = None) -> StreamingQuery:
     """Write a windowed aggregate in update mode into a keyed table.
 
     Every micro-batch emits the new value of the windows it touched; the
@@ -206,8 +236,9 @@ def start_window_upserts(agg: DataFrame, key: list[str], table_path: str, checkp
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact()
 
-    return _trigger(agg.writeStream.outputMode("update").foreachBatch(upsert)
-                    .option("checkpointLocation", checkpoint), trigger).start()
+    return _start(_trigger(agg.writeStream.outputMode("update").foreachBatch(upsert)
+                           .option("checkpointLocation", checkpoint), trigger),
+                  agg.sparkSession, partitions)
 
 
 def read_window_table(spark, table_path: str, key: list[str], schema: str) -> DataFrame:
