@@ -90,31 +90,33 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEYS)
 
 
-STAGED_SCHEMA = ("topic_partition int, log_offset bigint, event_ts timestamp, domain string, "
-                 "traffic bigint, value string, reason string, outcome string")
+STAGED_SCHEMA = ("topic_partition int, log_offset bigint, broker_ts timestamp, event_ts timestamp, "
+                 "domain string, traffic bigint, value string, reason string, outcome string")
 
 
 def stage_log(lines: DataFrame, folder: str) -> None:
     """Parse the raw log once into a staged table with two partitions.
 
-    ``outcome=valid`` holds the narrow typed rows and ``outcome=reject`` the
-    rejected lines with their reasons; filtered-out lines are dropped. Jobs
+    ``outcome=valid`` holds the narrow typed rows (with the arrival time
+    ``broker_ts`` when the input has it) and ``outcome=reject`` the rejected
+    lines with their reasons; filtered-out lines are dropped. Jobs
     that need both outputs read the raw log once, and later reads touch only
     the narrow rows they need (partition pruning on ``outcome``).
     """
-    parsed = annotate(lines.select(*RECORD_KEYS, "value"))
+    arrival = F.col("broker_ts") if "broker_ts" in lines.columns else F.lit(None).cast("timestamp")
+    parsed = annotate(lines.select(*RECORD_KEYS, arrival.alias("broker_ts"), "value"))
     valid = F.col("valid")
     staged = parsed.where(valid | F.col("reject_reason").isNotNull()).select(
-        *RECORD_KEYS, "event_ts", "domain", "traffic",
+        *RECORD_KEYS, "broker_ts", "event_ts", "domain", "traffic",
         F.when(~valid, F.col("value")).alias("value"),
         F.col("reject_reason").alias("reason"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("reject")).alias("outcome"))
     staged.write.mode("overwrite").partitionBy("outcome").parquet(folder)
 
 
-def staged_valid_rows(spark, folder: str) -> DataFrame:
+def staged_valid_rows(spark, folder: str, keep: list[str] | None = None) -> DataFrame:
     staged = spark.read.schema(STAGED_SCHEMA).parquet(folder)
-    return staged.where(F.col("outcome") == "valid").select(*LOG_ROW)
+    return staged.where(F.col("outcome") == "valid").select(*LOG_ROW, *(keep or []))
 
 
 def staged_rejects(spark, folder: str) -> DataFrame:

@@ -61,7 +61,11 @@ def domain_traffic_per_minute(spark: SparkSession, tables_dir: str,
 
 
 def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = valid_log_rows(_lines(spark, tables_dir), keep=["broker_ts"])
+    """Valid rows with their lateness. The raw log is parsed once into a
+    staged table; sampling and range partitioning read its narrow rows."""
+    folder = shared_dir(spark, "access-staged")
+    stage_log(_lines(spark, tables_dir), folder)
+    rows = staged_valid_rows(spark, folder, keep=["broker_ts"])
     return mark_late(rows, allowed_disorder_s=10, window_s=60, order=ARRIVAL_ORDER)
 
 
