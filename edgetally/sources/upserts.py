@@ -1,23 +1,18 @@
 """Keyed tables that stay correct under reruns, on plain parquet folders.
 
 Spark cannot overwrite a parquet folder it is reading, and a stream may run
-a micro-batch again after a failure. Two layouts handle both:
+a micro-batch again after a failure. A merge-on-read layout handles both:
 
 ``BatchLogTable``
     Each batch writes its rows into its own ``batch_id=N`` folder, replacing
-    that folder on a rerun. Readers resolve one row per key, by default the
-    row of the highest batch. Writes cost O(batch); reads merge.
-
-``SnapshotTable``
-    Each committed batch writes a whole new merged version ``v=N`` built
-    from the previous version, and then records ``N`` in a commit log.
-    A batch already in the log is skipped, so a rerun is a no-op.
+    that folder on a rerun, and may record a commit marker so a committed
+    batch is skipped. Readers resolve one row per key (the row with the
+    highest batch or order value, or the sum over batches). Writes cost
+    O(batch); reads merge the latest compacted snapshot with newer batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +38,36 @@ class BatchLogTable:
         cols = [f.name for f in self.schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
+    def commit(self, df: DataFrame, batch_id: int) -> bool:
+        """Write batch ``batch_id`` once: skipped (False) when its commit
+        marker exists, else written and then marked. A crash between the two
+        leaves no marker, so the rerun rewrites the same batch folder."""
+        batch_id = int(batch_id)
+        if self.is_committed(batch_id):
+            return False
+        self.write(df, batch_id)
+        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        marker.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(
+            f"{self.path}/_commits/batch_id={batch_id}")
+        return True
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = _read_or_none(self.spark, f"{self.path}/_commits")
+        return log is not None and log.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
+
+    def _rows(self) -> DataFrame | None:
+        """Snapshot rows (stamped with its batch id) plus newer batches."""
+        cols = [f.name for f in self.schema.fields]
+        raw = _read_or_none(self.spark, self.path)
+        if raw is None:
+            return None
+        upto = self._snapshot_upto()
+        if upto is None:
+            return raw.select(*cols, "batch_id")
+        base = (self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
+                .withColumn("batch_id", F.lit(upto)))
+        return base.unionByName(raw.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
+
     def read(self, order: str = "batch_id") -> DataFrame:
         """One row per key: the row with the largest ``order`` value.
 
@@ -50,96 +75,41 @@ class BatchLogTable:
         reads only the batches written after it (pruned by ``batch_id``).
         """
         cols = [f.name for f in self.schema.fields]
-        raw = _read_or_none(self.spark, self.path)
-        if raw is None:
+        rows = self._rows()
+        if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        upto = self._snapshot_upto()
-        if upto is not None:
-            base = (self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
-                    .withColumn("batch_id", F.lit(upto)))
-            raw = base.unionByName(raw.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
         rest = [c for c in cols if c not in self.key]
         best = F.max_by(F.struct(*rest), order)
-        resolved = raw.groupBy(*self.key).agg(best.alias("_r")).select(*self.key, "_r.*")
+        resolved = rows.groupBy(*self.key).agg(best.alias("_r")).select(*self.key, "_r.*")
         return resolved.select(*cols)
 
+    def read_sum(self) -> DataFrame:
+        """One row per key with every other column summed over the batches:
+        each batch holds its contribution, and the table is their total."""
+        cols = [f.name for f in self.schema.fields]
+        rows = self._rows()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        rest = [c for c in cols if c not in self.key]
+        totals = rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in rest])
+        return totals.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def _snapshot_upto(self) -> int | None:
         snaps = _read_or_none(self.spark, f"{self.path}/_snapshots")
         if snaps is None or "upto" not in snaps.columns:
             return None
         return snaps.agg(F.max("upto")).first()[0]
 
-    def compact(self) -> int | None:
-        """Write the resolved content as a snapshot up to the latest batch, so
-        later reads merge only newer batches. Returns that batch id."""
+    def compact(self, resolve: str = "latest", order: str = "batch_id") -> int | None:
+        """Write the resolved content (``latest`` by ``order``, or ``sum``) as
+        a snapshot up to the latest batch, so later reads merge only newer
+        batches. Returns that batch id."""
         raw = _read_or_none(self.spark, self.path)
         if raw is None:
             return None
         upto = raw.agg(F.max("batch_id")).first()[0]
         if upto is None or upto == self._snapshot_upto():
             return upto
-        self.read().write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={int(upto)}")
+        content = self.read_sum() if resolve == "sum" else self.read(order)
+        content.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={int(upto)}")
         return upto
-
-
-class SnapshotTable:
-    """Whole-table versions with a commit log."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.schema = spark.createDataFrame([], schema).schema
-
-    def _log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.path}/_commits")
-
-    def latest(self) -> int | None:
-        """The last committed batch id (one aggregate over the commit log)."""
-        log = self._log()
-        return None if log is None else log.agg(F.max("batch_id")).first()[0]
-
-    def is_committed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
-
-    def read(self) -> DataFrame:
-        last = self.latest()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={last}")
-
-    def merge(self, batch: DataFrame, batch_id: int,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge ``batch`` as version ``batch_id``; False when already committed.
-
-        ``combine(current, batch)`` returns the new table content.
-        """
-        batch_id = int(batch_id)
-        if self.is_committed(batch_id):
-            return False
-        current = self.read()
-        cols = [f.name for f in self.schema.fields]
-        combine(current, batch).select(*cols).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            f"{self.path}/_commits/batch_id={batch_id}")
-        return True
-
-
-def add_by_key(key: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Combine step: new keys are inserted, existing keys add the batch value."""
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.select(*key, F.col(value).alias("_a")).join(
-            batch.select(*key, F.col(value).alias("_b")), key, "full")
-        return both.select(*key, (F.coalesce("_a", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias(value))
-    return combine
-
-
-def latest_by_key(key: list[str], order: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Combine step: per key, the row with the largest ``order`` wins."""
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        cols = current.columns
-        rest = [c for c in cols if c not in key]
-        union = current.unionByName(batch.select(*cols))
-        best = F.max_by(F.struct(*rest), order)
-        return union.groupBy(*key).agg(best.alias("_r")).select(*key, "_r.*").select(*cols)
-    return combine

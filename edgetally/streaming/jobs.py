@@ -10,11 +10,11 @@ from edgetally.functions import minute_label
 from edgetally.operators.accesslog import log_rejects, valid_log_rows
 from edgetally.operators.owners import NO_OWNER, domain_key, resolve_owners
 from edgetally.operators.joins import broadcast_if_small
-from edgetally.operators.students import parse_students
+from edgetally.operators.students import latest_students, parse_students
 from edgetally.operators.traffic import traffic_per_minute
 from edgetally.sources.documents import DocumentIndex, to_documents
 from edgetally.sources.relational import append_table
-from edgetally.sources.upserts import BatchLogTable, SnapshotTable, add_by_key, latest_by_key
+from edgetally.sources.upserts import BatchLogTable
 
 # Default triggers of the jobs.
 CHECKPOINT_EVERY = "4 seconds"
@@ -111,21 +111,35 @@ def start_topic_copy(records: DataFrame, out_path: str, checkpoint: str,
 
 
 def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str,
-                            trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, compact_every: int = 100,
+                            partitions: int | None = None) -> StreamingQuery:
     """Merge each micro-batch's per-minute traffic into a table keyed by
     (time, domain): new keys are inserted, existing keys add the batch's
-    traffic. Committed batches are recorded, so a replayed batch is skipped."""
-    table = SnapshotTable(records.sparkSession, table_path, "time string, domain string, traffic bigint")
-    combine = add_by_key(["time", "domain"], "traffic")
+    traffic.
+
+    Each batch stores only its contribution and a commit marker (O(batch)
+    writes); a replayed batch that already committed is skipped. The table
+    is the sum over batches, read as the latest compacted snapshot plus the
+    batches after it; every ``compact_every`` batches a new snapshot is
+    written. Read it with ``traffic_table(spark, table_path).read_sum()``.
+    """
+    table = traffic_table(records.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(traffic_per_minute(valid_log_rows(batch)), batch_id, combine)
+        table.commit(traffic_per_minute(valid_log_rows(batch)), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(resolve="sum")
 
     return _start(_trigger(records.writeStream.foreachBatch(merge)
                            .option("checkpointLocation", checkpoint), trigger),
                   records.sparkSession, partitions)
 
 
+def traffic_table(spark, table_path: str) -> BatchLogTable:
+    """The keyed (time, domain) traffic table of ``start_incremental_merge``."""
+    return BatchLogTable(spark, table_path, ["time", "domain"], "time string, domain string, traffic bigint")
+
+
 def start_student_append(lines: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
                          trigger: dict | None = None, jdbc: dict | None = None,
                          partitions: int | None = None) -> StreamingQuery:
@@ -154,23 +168,34 @@ def start_student_append(lines: DataFrame, table_path: str, rejects_path: str, c
 
 
 def start_student_upsert(lines: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 100,
+                         partitions: int | None = None) -> StreamingQuery:
     """Keep one row per student id, the line with the largest ``line_id``
-    winning; default records of short lines are not merged."""
-    table = SnapshotTable(lines.sparkSession, table_path,
-                          "id int, name string, age int, line_id bigint")
-    combine = latest_by_key(["id"], "line_id")
+    winning; default records of short lines are not merged.
+
+    Each batch stores its latest record per id (O(batch) writes); readers
+    resolve the largest ``line_id`` per id, so replays and reruns leave the
+    same table. Read it with ``student_table(spark, table_path).read("line_id")``.
+    """
+    table = student_table(lines.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_students(batch)
         records = parsed.where(F.col("reject_reason").isNull() & ~F.col("short"))
-        table.merge(records.select("id", "name", "age", "line_id"), batch_id, combine)
+        table.commit(latest_students(records), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(order="line_id")
 
     return _start(_trigger(lines.writeStream.foreachBatch(merge)
                            .option("checkpointLocation", checkpoint), trigger),
                   lines.sparkSession, partitions)
 
 
+def student_table(spark, table_path: str) -> BatchLogTable:
+    """The student table keyed by id of ``start_student_upsert``."""
+    return BatchLogTable(spark, table_path, ["id"], "id int, name string, age int, line_id bigint")
+
+
 def start_file_sink(df: DataFrame, out_path: str, checkpoint: str, fmt: str = "parquet",
                     trigger: dict | None = None, partition_by: list[str] | None = None,
                     partitions: int | None = None) -> StreamingQuery:

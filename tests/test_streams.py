@@ -6,7 +6,6 @@ import json
 import time
 
 from edgetally.sources.documents import DocumentIndex
-from edgetally.sources.upserts import SnapshotTable
 from edgetally.streaming import jobs
 from edgetally.streaming.sources import table_stream, topic_records, topic_stream
 
@@ -56,14 +55,15 @@ def test_incremental_merge_replay_is_noop(spark, tmp_folder):
     put_topic_file(spark, src, 1, [log_line("2024-01-01 10:00:06", 2), log_line("2024-01-01 10:05:00", 5)])
     records = topic_records(topic_stream(spark, "log", "g", folder=src, max_records_per_batch=1))
     jobs.start_incremental_merge(records, f"{tmp_folder}/t", f"{tmp_folder}/ck", ONCE).awaitTermination()
-    table = SnapshotTable(spark, f"{tmp_folder}/t", "time string, domain string, traffic bigint")
-    got = {r["time"]: r["traffic"] for r in table.read().collect()}
+    table = jobs.traffic_table(spark, f"{tmp_folder}/t")
+    got = {r["time"]: r["traffic"] for r in table.read_sum().collect()}
     assert got == {"2024-01-01 10:00": 3, "2024-01-01 10:05": 5}
-    last = table.latest()
-    assert table.is_committed(last)
-    assert not table.merge(spark.createDataFrame([("2024-01-01 10:00", "a.test", 100)], table.schema),
-                           last, lambda a, b: a)
-    assert {r["time"]: r["traffic"] for r in table.read().collect()} == got
+    assert table.is_committed(0) and table.is_committed(1)
+    replay = spark.createDataFrame([("2024-01-01 10:00", "a.test", 100)], table.schema)
+    assert not table.commit(replay, 1)
+    assert {r["time"]: r["traffic"] for r in table.read_sum().collect()} == got
+    table.compact(resolve="sum")
+    assert {r["time"]: r["traffic"] for r in table.read_sum().collect()} == got
 
 
 def test_student_upsert_latest_line_wins(spark, tmp_folder):
@@ -78,8 +78,8 @@ def test_student_upsert_latest_line_wins(spark, tmp_folder):
         q = jobs.start_student_upsert(table_stream(spark, src, "line_id bigint, arrival_ts timestamp, value string", 1),
                                       f"{tmp_folder}/t", f"{tmp_folder}/ck", ONCE)
         q.awaitTermination()
-    table = SnapshotTable(spark, f"{tmp_folder}/t", "id int, name string, age int, line_id bigint")
-    got = {r["id"]: (r["name"], r["age"], r["line_id"]) for r in table.read().collect()}
+    table = jobs.student_table(spark, f"{tmp_folder}/t")
+    got = {r["id"]: (r["name"], r["age"], r["line_id"]) for r in table.read("line_id").collect()}
     assert got == {1: ("Ann B", 21, 4), 2: ("Bo C", 31, 6)}
 
 

@@ -1,7 +1,7 @@
 from edgetally.operators.cells import current_cells, overlay, rows_to_cells, scan_family, winning_writes
 from edgetally.sources.cellstore import CellStore
 from edgetally.sources.documents import DocumentIndex, to_documents
-from edgetally.sources.upserts import SnapshotTable, add_by_key
+from edgetally.sources.upserts import BatchLogTable
 
 
 def test_document_index_rerun_changes_nothing(spark, tmp_folder):
@@ -17,16 +17,19 @@ def test_document_index_rerun_changes_nothing(spark, tmp_folder):
     assert first[0]["doc_id"] == "2026-03-02 10:15-a.test"
 
 
-def test_snapshot_merge_adds_and_skips_committed(spark, tmp_folder):
-    table = SnapshotTable(spark, f"{tmp_folder}/t", "time string, domain string, traffic bigint")
-    combine = add_by_key(["time", "domain"], "traffic")
+def test_sum_table_adds_contributions_and_skips_committed(spark, tmp_folder):
+    table = BatchLogTable(spark, f"{tmp_folder}/t", ["time", "domain"], "time string, domain string, traffic bigint")
     b0 = spark.createDataFrame([("m1", "a", 1), ("m1", "b", 2)], "time string, domain string, traffic bigint")
     b1 = spark.createDataFrame([("m1", "a", 10), ("m2", "a", 3)], "time string, domain string, traffic bigint")
-    assert table.merge(b0, 0, combine)
-    assert table.merge(b1, 1, combine)
-    assert not table.merge(b1, 1, combine)
-    got = {(r["time"], r["domain"]): r["traffic"] for r in table.read().collect()}
-    assert got == {("m1", "a"): 11, ("m1", "b"): 2, ("m2", "a"): 3}
+    assert table.commit(b0, 0)
+    assert table.commit(b1, 1)
+    assert not table.commit(b1, 1)
+    want = {("m1", "a"): 11, ("m1", "b"): 2, ("m2", "a"): 3}
+    assert {(r["time"], r["domain"]): r["traffic"] for r in table.read_sum().collect()} == want
+    table.compact(resolve="sum")
+    table.commit(spark.createDataFrame([("m2", "a", 4)], "time string, domain string, traffic bigint"), 2)
+    want[("m2", "a")] = 7
+    assert {(r["time"], r["domain"]): r["traffic"] for r in table.read_sum().collect()} == want
 
 
 def profiles(spark):
