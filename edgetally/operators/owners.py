@@ -82,6 +82,33 @@ def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute",
     return out.select(*cols)
 
 
+def owner_monthly_invoice(rows: DataFrame, owners: DataFrame,
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per UTC calendar month and owner: traffic, record count and the number
+    of distinct active domain keys; ``-`` collects domains with no owner.
+
+    The log is first summed per (month, domain key) with a map-side partial
+    aggregate, so one hot domain costs one row per task, not a hot shuffle
+    partition. Those sums hold one row per active domain and month, which
+    makes the distinct-domain count a plain row count after the owner join.
+    The resolved owner table is broadcast only when its count fits
+    ``broadcast_rows``; otherwise the join is shuffled, still over per-domain
+    sums rather than records.
+    """
+    per_domain = (rows.groupBy(F.date_trunc("month", "event_ts").alias("_month"),
+                               domain_key("domain").alias("domain_key"))
+                  .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
+    resolved = resolve_owners(owners)
+    if fits_broadcast(resolved, broadcast_rows):
+        resolved = F.broadcast(resolved)
+    joined = per_domain.join(resolved, "domain_key", "left")
+    out = (joined.groupBy("_month", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
+           .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines"),
+                F.count("domain_key").alias("domains")))
+    return out.select(F.date_format("_month", "yyyy-MM").alias("month"), "user_id",
+                      "traffic", "lines", "domains")
+
+
 def domain_totals(rows: DataFrame) -> DataFrame:
     """Traffic per exact domain text."""
     return rows.groupBy("domain").agg(F.sum("traffic").alias("traffic"))

@@ -13,7 +13,7 @@ from edgetally.operators.extensions import (
 )
 from edgetally.operators.owners import (
     dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
-    owner_traffic, resolve_owners, with_owner,
+    owner_monthly_invoice, owner_traffic, resolve_owners, with_owner,
 )
 from edgetally.session import ensure_checkpoint_dir, shared_dir, use_utc
 from edgetally.sources.tables import read_table, spread
@@ -47,6 +47,13 @@ def owner_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_traffic(dedup_records(rows), owners, period="day")
 
 
+def owner_traffic_monthly_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly billing summary: per owner and UTC calendar month, traffic,
+    record count and distinct active domains, each topic record counted once."""
+    rows, owners = _inputs(spark, tables_dir)
+    return owner_monthly_invoice(dedup_records(rows), owners)
+
+
 def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     rows, owners = _inputs(spark, tables_dir)
     return join_totals_with_owners(domain_totals(rows), owners, how)
