@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.operators.cells import rows_to_cells as cells_of, scan_family
+from edgetally.operators.cells import cell_history, rows_to_cells as cells_of, scan_family
 from edgetally.operators.students import student_rejects
 from edgetally.sources.tables import read_table
 
@@ -19,6 +19,13 @@ def student_cells_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_family(read_table(spark, tables_dir, "student_cells"))
 
 
+def student_cells_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of the store: every version of every student cell in time
+    order, numbered, with the value each write replaced and the current one
+    marked."""
+    return cell_history(read_table(spark, tables_dir, "student_cells"))
+
+
 def student_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student lines whose id or age is not a 32-bit integer (batch form)."""
     return student_rejects(read_table(spark, tables_dir, "student_lines"))

@@ -39,6 +39,7 @@ JOBS = {
     "filter_rows": counters.filter_rows,
     "rows_to_cells": students.rows_to_cells,
     "student_cells_scan": students.student_cells_scan,
+    "student_cells_history": students.student_cells_history,
     "word_count": text.word_count,
     "distinct_tokens": text.distinct_tokens,
     "flat_map_tokens": text.flat_map_tokens,

@@ -1,4 +1,6 @@
-from edgetally.operators.cells import current_cells, overlay, rows_to_cells, scan_family, winning_writes
+from edgetally.operators.cells import (
+    cell_history, current_cells, overlay, rows_to_cells, scan_family, winning_writes,
+)
 from edgetally.sources.cellstore import CellStore
 from edgetally.sources.documents import DocumentIndex, to_documents
 from edgetally.sources.upserts import BatchLogTable
@@ -79,3 +81,31 @@ def test_batch_log_compaction_keeps_content(spark, tmp_folder):
     table.write(spark.createDataFrame([("a", 9)], "k string, v bigint"), 1)
     got = {r["k"]: r["v"] for r in table.read().collect()}
     assert got == {"a": 3, "b": 5, "c": 7}
+
+
+def brute_force_history(cells):
+    by_cell = {}
+    for c in cells:
+        by_cell.setdefault((c[0], c[1], c[2]), []).append(c)
+    out = []
+    for versions in by_cell.values():
+        versions.sort(key=lambda c: (c[3] is not None, c[3] or 0, c[4]))
+        for i, (key, fam, qual, ts, value) in enumerate(versions):
+            replaced = versions[i - 1][4] if i else None
+            out.append((key.decode(), fam, qual, i + 1, ts, value.decode(),
+                        replaced.decode() if replaced is not None else None, i == len(versions) - 1))
+    return sorted(out, key=repr)
+
+
+def test_cell_history_splits_a_hot_cell(spark):
+    from datetime import datetime, timedelta
+    base = datetime(2026, 1, 1)
+    cells = [(b"7", "o", "name", base + timedelta(seconds=i), f"n{i}".encode()) for i in range(300)]
+    cells += [(b"8", "o", "age", base, b"41"), (b"8", "o", "age", base, b"40"),
+              (b"8", "o", "age", None, b""), (b"9", "h", "email", base, b"x@y")]
+    df = spark.createDataFrame(cells, "row_key binary, family string, qualifier string, "
+                                      "cell_ts timestamp, value binary")
+    want = brute_force_history(cells)
+    for parts in (1, 4, 16):
+        got = sorted((tuple(r) for r in cell_history(df, parts).collect()), key=repr)
+        assert got == want
