@@ -17,6 +17,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -194,6 +195,19 @@ def encode_blocks(docs: DataFrame, order: list[str | Column], tokenizer: str | N
             .select("doc_id", "text").mapInArrow(pack, BLOCK_SCHEMA))
 
 
+def file_order(docs: DataFrame) -> list[Column]:
+    """The order in which a table read from Parquet was written: by file number, then by row.
+
+    A table that does not come straight from files is ordered by doc_id.
+    """
+    try:
+        docs.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return [F.col("doc_id")]
+    name = F.col("_metadata.file_name")
+    return [F.regexp_extract(name, r"part-(\d+)", 1).try_cast("int"), name, F.col("_metadata.row_index")]
+
+
 def write_token_files(docs: DataFrame, path: str, order: list[str | Column] | None = None,
                       tokenizer: str | None = None) -> None:
     """Write the documents' ids, in ascending doc_id order unless another is given."""
