@@ -1,12 +1,12 @@
 """Remove long passages that already occur earlier in the collection.
 
 A byte goes if a 100-byte string that covers it also starts earlier. Every such string
-holds an anchor: its 32-byte gram with the least hash. Equal strings have equal anchors at
+holds an anchor: its 16-byte gram with the least hash. Equal strings have equal anchors at
 equal places, so only the surroundings of anchors that occur more than once can repeat.
 These surroundings are brought together by anchor and compared column by column: in each
 round every one of them takes in its next symbol and lets its oldest go, and equal strings
 are found by sorting. Building the whole collection's transform in this way would take as
-many rounds as the longest text has bytes; here there are 69 whatever the texts' length.
+many rounds as the longest text has bytes; here there are 85 whatever the texts' length.
 
 All comparisons use 64-bit hashes of the 100 bytes.
 """
@@ -24,7 +24,7 @@ from edgetally.llm import textbytes
 from edgetally.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 32
+GRAM = 16
 REACH = LENGTH - GRAM
 CONTEXT = REACH + LENGTH
 SLICE = 2 << 20
@@ -45,7 +45,7 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 32 bytes from every place, by doubling."""
+    """A hash of the 16 bytes from every place, by doubling."""
     total, width = textbytes.BYTE_VALUES[data], 1
     while width < GRAM:
         total = total[:-width] * textbytes.PLACE_VALUES[width] + total[width:]
@@ -53,19 +53,39 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return textbytes.mix(total)
 
 
-def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes and offsets of the texts, hashes of all their grams and the places of anchors."""
-    data, offsets = textbytes.flat_bytes(column)
-    if len(data) < LENGTH:
-        return data, offsets, np.empty(0, np.uint64), np.empty(0, np.int64)
-    grams = gram_hashes(data)
-    least = sliding(np.minimum, grams, REACH + 1)
-    # A gram is an anchor if it is the least of any string that holds it.
-    around = np.concatenate((np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)))
-    at = np.flatnonzero(sliding(np.maximum, around, REACH + 1) == grams)
-    end = offsets[np.searchsorted(offsets, at, "right")]
-    begin = offsets[np.searchsorted(offsets, at, "right") - 1]
-    return data, offsets, grams, at[(at + GRAM <= end) & (end - begin >= LENGTH)]
+class Anchors:
+    """Anchors of a slice of texts: ``at``, and ``first`` and ``last`` start of the strings each decides.
+
+    A string is decided by the least of its grams, the leftmost if several are equal.
+    ``grams`` has the hashes of all places, ``row`` the text of each anchor.
+    """
+
+    def __init__(self, column: pa.Array):
+        self.data, self.offsets = textbytes.flat_bytes(column)
+        self.at = self.row = self.first = self.last = np.empty(0, np.int64)
+        self.grams = np.empty(0, np.uint64)
+        if len(self.data) < LENGTH:
+            return
+        self.grams = gram_hashes(self.data)
+        least = sliding(np.minimum, self.grams, REACH + 1)
+        around = np.concatenate((np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)))
+        at = np.flatnonzero(sliding(np.maximum, around, REACH + 1) == self.grams)
+        # Strings in a row with the same least gram belong to one anchor, or to equal ones in a row.
+        new = np.concatenate(([True], self.grams[at[1:]] != self.grams[at[:-1]]))
+        run = np.cumsum(new) - 1
+        starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+        stops = np.append(starts[1:], len(least)) - 1
+        before = np.where(new, -1, np.concatenate(([-1], at[:-1])))
+        row = np.searchsorted(self.offsets, at, "right") - 1
+        first = np.maximum(np.maximum(starts[run], before + 1), self.offsets[row])
+        last = np.minimum(np.minimum(stops[run], at), self.offsets[row + 1] - LENGTH)
+        own = first <= last
+        self.at, self.row, self.first, self.last = at[own], row[own], first[own], last[own]
+
+
+def filter_slots(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Anchors are the least of many hashes, so their bits are spread anew."""
+    return textbytes.mix(grams) >> np.uint64(64 - bits)
 
 
 def repeated_anchors(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
@@ -78,8 +98,8 @@ def repeated_anchors(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
 
     def number(batches):
         for batch in textbytes.slices(batches, limit=SLICE):
-            _, _, grams, at = anchors(batch.column("text"))
-            slots = np.sort(grams[at] >> np.uint64(64 - bits)).astype(np.uint32)
+            found = Anchors(batch.column("text"))
+            slots = np.sort(filter_slots(found.grams[found.at], bits)).astype(np.uint32)
             cuts = np.searchsorted(slots, np.arange(1, PIECES, dtype=np.uint32) << np.uint32(inner))
             parts = [(i, (p & np.uint32((1 << inner) - 1)).tobytes()) for i, p in enumerate(np.split(slots, cuts)) if len(p)]
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()),
@@ -144,31 +164,31 @@ def surroundings(docs: DataFrame, bits: int) -> DataFrame:
         known = filter_.value
         for batch in textbytes.slices(batches, limit=SLICE):
             ids = batch.column("id").to_numpy()
-            data, offsets, grams, at = anchors(batch.column("text"))
-            slot = grams[at] >> np.uint64(64 - bits)
-            at = at[(known[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-            row = np.searchsorted(offsets, at, "right") - 1
-            place = at - offsets[row]
-            left = np.minimum(place, REACH)
-            right = np.minimum(offsets[row + 1] - at - GRAM, REACH)
+            found = Anchors(batch.column("text"))
+            grams, slot = found.grams, filter_slots(found.grams[found.at], bits)
+            often = (known[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
+            at, row, first, last = (x[often] for x in (found.at, found.row, found.first, found.last))
+            place = at - found.offsets[row]
             # Order by document and place, so that the first of equal surroundings is the earliest.
             order = np.lexsort((place, ids[row]))
-            at, row, place, left, right = at[order], row[order], place[order], left[order], right[order]
-            whole = np.flatnonzero((left == REACH) & (right == REACH))
-            key = np.zeros(len(whole), dtype=np.uint64)
-            for shift in (-68, -36, -4, 28, 60, 68):
-                key = textbytes.mix(key * np.uint64(0x9E3779B97F4A7C15) + grams[at[whole] + shift])
-            sorted_, first = textbytes.ordered_groups(key)
-            head = sorted_[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-            later = (ids[row[whole[sorted_]]] != ids[row[whole[head]]]) | (place[whole[sorted_]] != place[whole[head]])
-            repeats = whole[sorted_[later]]
-            rows, starts, ends = joined(row[repeats], place[repeats] - REACH, place[repeats] + LENGTH)
+            at, row, place, first, last = at[order], row[order], place[order], first[order], last[order]
+            left, right = at - first, last - at + REACH
+            size = left + GRAM + right
+            key = (left * LENGTH + right).astype(np.uint64)
+            for shift in range(0, CONTEXT, GRAM):
+                key = textbytes.mix(key * np.uint64(0x9E3779B97F4A7C15) + grams[first + np.minimum(shift, size - GRAM)])
+            sorted_, new = textbytes.ordered_groups(key)
+            head = sorted_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            repeats = sorted_[(ids[row[sorted_]] != ids[row[head]]) | (place[sorted_] != place[head])]
+            rows, starts, ends = joined(row[repeats], (place - left)[repeats], (place - left + size)[repeats])
             ask = np.ones(len(at), dtype=bool)
             ask[repeats] = False
             at, row, place, left, right = at[ask], row[ask], place[ask], left[ask], right[ask]
-            padded = np.concatenate((np.zeros(REACH, np.uint8), data, np.zeros(REACH, np.uint8)))
+            padded = np.concatenate((np.zeros(REACH, np.uint8), found.data, np.zeros(REACH, np.uint8)))
+            column = np.arange(CONTEXT)
             context = (np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[at] if len(at)
                        else np.empty((0, CONTEXT), np.uint8))
+            context = context * ((column >= REACH - left[:, None]) & (column < REACH + GRAM + right[:, None]))
             binary = pa.BinaryArray.from_buffers(pa.binary(), len(at), [
                 None, pa.py_buffer((np.arange(len(at) + 1) * CONTEXT).astype(np.int32)), pa.py_buffer(context.tobytes())])
             yield batch_of(grams[at], ids[row], place, left, right, binary, None)
@@ -208,7 +228,7 @@ def repeated_spans(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """Spans of bytes covered by strings that also start earlier: id, start, end.
 
     ``docs`` has id and text. Spans of one document may overlap. Each row of contexts with the
-    same anchor is compared in one task, which holds 168 bytes for each distinct surrounding.
+    same anchor is compared in one task, which holds 184 bytes for each distinct surrounding.
     """
     result = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
