@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer with an optional sign, ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A base-10 integer with an optional sign, ASCII digits only;
+# unlike ``$``, ``\z`` does not match before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _parse(col: Column | str, sql_type: str) -> Column:

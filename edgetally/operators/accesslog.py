@@ -87,7 +87,7 @@ def dedup_records(df: DataFrame) -> DataFrame:
     after parsing when only valid rows matter: the shuffle then carries the
     narrow typed rows rather than raw lines.
     """
-    return df.dropDuplicates(RECORD_KEYS)
+    return df.distinct()
 
 
 STAGED_SCHEMA = ("topic_partition int, log_offset bigint, broker_ts timestamp, event_ts timestamp, "

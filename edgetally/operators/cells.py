@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,15 +93,16 @@ def cell_history(cells: DataFrame, num_partitions: int | None = None) -> DataFra
         F.hex("row_key").alias("r"), "family", "qualifier")).alias("_k"))
     ranged = (keyed.repartitionByRange(num_partitions, *HISTORY_ORDER) if num_partitions
               else keyed.repartitionByRange(*HISTORY_ORDER))
-    pinned = ranged.sortWithinPartitions(*HISTORY_ORDER).checkpoint(eager=True)
+    pinned = (ranged.sortWithinPartitions(*HISTORY_ORDER).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
 
     def summarize(batches):
-        first = last = last_value = None
+        first = last = last_value = part = None
         rows = trailing = 0
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            k = pdf["_k"].to_numpy(dtype=object)
+            k, part = pdf["_k"].to_numpy(dtype=object), int(pdf["_part"].iloc[0])
             if first is None:
                 first = k[0]
             same_tail = k == k[-1]
@@ -110,7 +110,7 @@ def cell_history(cells: DataFrame, num_partitions: int | None = None) -> DataFra
             trailing = trailing + run if (run == len(k) and k[-1] == last) else run
             last, last_value, rows = k[-1], pdf["value"].iloc[-1], rows + len(k)
         if rows:
-            yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first": [first],
+            yield pd.DataFrame({"pid": [part], "first": [first],
                                 "last": [last], "rows": [rows], "trailing": [trailing],
                                 "last_value": [last_value]})
 
@@ -134,7 +134,7 @@ def cell_history(cells: DataFrame, num_partitions: int | None = None) -> DataFra
     ])
 
     def number(batches):
-        key, count, value, following = seeds.get(TaskContext.get().partitionId(), (None, 0, None, None))
+        key = count = value = following = None
 
         def finish(pdf, next_key):
             nonlocal key, count, value
@@ -162,7 +162,9 @@ def cell_history(cells: DataFrame, num_partitions: int | None = None) -> DataFra
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            if pending is not None:
+            if pending is None:
+                key, count, value, following = seeds[int(pdf["_part"].iloc[0])]
+            else:
                 yield finish(pending, pdf["_k"].iloc[0])
             pending = pdf
         if pending is not None:

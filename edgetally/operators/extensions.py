@@ -18,6 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: T.StructType) -> DataFrame:
+    """``mapInPandas`` with times as microseconds since 1970 (integers), both ways.
+
+    pandas keeps times in nanoseconds, which end in the year 2262; a log may hold any date.
+    """
+    def plain(f: T.StructField) -> T.StructField:
+        return T.StructField(f.name, T.LongType()) if isinstance(f.dataType, T.TimestampType) else f
+
+    def as_(fields, change):
+        return [change(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                for f in fields]
+
+    out = df.select(*as_(df.schema.fields, F.unix_micros)).mapInPandas(run, T.StructType([plain(f) for f in schema.fields]))
+    return out.select(*as_(schema.fields, F.timestamp_micros))
+
+
 def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
                  split: int = 1, split_on: list[str] | None = None,
@@ -26,7 +43,7 @@ def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
 
     ``fn`` receives a pandas frame holding one or more complete windows --
     every row of each, with the ``key`` column, ``window_start`` and, when
-    splitting, ``_slice`` -- and returns a frame matching ``schema``. Write it
+    splitting, ``_slice``; times are microseconds since 1970 -- and returns a frame matching ``schema``. Write it
     with ``frame.groupby([...])`` to stay vectorized, or wrap a function of
     one window with ``per_window``.
 
@@ -81,7 +98,7 @@ def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
             yield fn(pd.concat(held, ignore_index=True))[out_schema.names]
 
     grouped = df.repartition(*group).sortWithinPartitions(*group)
-    out = grouped.mapInPandas(run, out_schema)
+    out = map_frames(grouped, run, out_schema)
     return combine(out) if split > 1 else out
 
 
@@ -114,7 +131,9 @@ def map_partitions_with(df: DataFrame, open_resource: Callable[[], object],
             with contextlib.suppress(AttributeError):
                 resource.close()
 
-    return df.mapInPandas(run, schema)
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
+    return map_frames(df, run, schema)
 
 
 def read_side_file_lines(folder: str) -> set[str]:
@@ -164,4 +183,4 @@ def filter_by_side_file(df: DataFrame, column: str, shipped_name: str, keep_list
             hit = pdf[column].isin(listed)
             yield pdf[hit] if keep_listed else pdf[~hit]
 
-    return df.mapInPandas(run, df.schema)
+    return map_frames(df, run, df.schema)

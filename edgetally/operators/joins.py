@@ -1,27 +1,25 @@
-"""Join helpers: size-checked broadcast and presence-marked outer joins."""
+"""Join helpers: size-checked shipping and presence-marked outer joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side shipped whole to every task, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side shipped whole to every task, in bytes.
+MAX_SHIPPED_BYTES = 512 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether a side is small enough to ship whole to every task."""
-    return df.count() <= max_rows
+def require_small(df: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
+    """``df`` itself if it may be shipped whole to every task; else an error says so.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side.
-
-    Above ``max_rows`` the side is returned unhinted and the planner falls
-    back to a shuffled join (with adaptive skew splitting). Meant for
-    configuration-sized tables: the count is one cheap job.
+    Every value counts as its text's bytes and 16 more.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    total = df.agg(F.sum(size.cast("bigint"))).first()[0] or 0
+    if total > max_bytes:
+        raise ValueError(f"a table of {total} bytes is too large to ship to every task (at most {max_bytes}); "
+                         "join it instead")
+    return df
 
 
 def outer_join_marked(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:

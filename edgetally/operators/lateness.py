@@ -11,14 +11,15 @@ partition, then pinned with a reliable checkpoint so two passes see the same
 partitions. Pass one takes each partition's maximum event time (one small row
 per partition); the driver turns those into exclusive prefix maxima; pass two
 scans each partition with vectorized ``numpy.maximum.accumulate`` seeded by
-that prefix. No step holds more than one partition, so a burst of traffic in
+that prefix. The partition number is stored with the rows, so the result may be
+coalesced or united with others. No step holds more than one partition, so a burst of traffic in
 one second is split across tasks like any other range.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,46 +42,43 @@ def mark_late(rows: DataFrame, allowed_disorder_s: int = 10, window_s: int = 60,
     ensure_checkpoint_dir(spark)
     ranged = (rows.repartitionByRange(num_partitions, *order) if num_partitions
               else rows.repartitionByRange(*order))
-    pinned = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
+    pinned = (ranged.sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
 
-    maxima = (pinned.groupBy(F.spark_partition_id().alias("pid"))
-              .agg(F.unix_micros(F.max(ts_col)).alias("m")).collect())
+    maxima = pinned.groupBy("_part").agg(F.unix_micros(F.max(ts_col)).alias("m")).collect()
     prefix: dict[int, int | None] = {}
     running = None
-    for row in sorted(maxima, key=lambda r: r["pid"]):
-        prefix[row["pid"]] = running
+    for row in sorted(maxima, key=lambda r: r["_part"]):
+        prefix[row["_part"]] = running
         if row["m"] is not None:
             running = row["m"] if running is None else max(running, row["m"])
 
-    disorder_ns = allowed_disorder_s * 1_000_000_000
-    window_ns = window_s * 1_000_000_000
-    schema = T.StructType(pinned.schema.fields + [
+    disorder, window = allowed_disorder_s * 1_000_000, window_s * 1_000_000
+    kept = [f for f in pinned.schema.fields if f.name != "_part"]
+    schema = T.StructType(kept + [
         T.StructField("watermark", T.TimestampType()),
         T.StructField("late", T.BooleanType(), False),
     ])
+    none = np.iinfo(np.int64).min // 2
 
     def scan(batches):
-        seed = prefix.get(TaskContext.get().partitionId())
-        none = np.iinfo(np.int64).min // 2
-        carry = none if seed is None else seed * 1000
-        for pdf in batches:
-            ts = pdf[ts_col].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-            if len(ts) == 0:
+        carry = None
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            before = np.empty_like(ts)
-            before[0] = carry
-            before[1:] = np.maximum.accumulate(ts)[:-1]
-            before = np.maximum(before, carry)
+            if carry is None:
+                seed = prefix[batch.column("_part")[0].as_py()]
+                carry = none if seed is None else seed
+            times = batch.column(ts_col).cast(pa.timestamp("us", "UTC")).cast(pa.int64())
+            ts = times.fill_null(none).to_numpy(zero_copy_only=False)
+            before = np.maximum(np.concatenate(([carry], np.maximum.accumulate(ts)[:-1])), carry)
             carry = max(int(before[-1]), int(ts[-1]))
-            has_mark = before != none
-            mark = before - disorder_ns
-            window_end = (ts // window_ns) * window_ns + window_ns
-            out = pdf.copy()
-            wm = mark.astype("datetime64[ns]")
-            wm[~has_mark] = np.datetime64("NaT")
-            out["watermark"] = wm
-            out["late"] = has_mark & (window_end <= mark)
-            yield out
-
-    return pinned.mapInPandas(scan, schema)
+            unmarked = before == none
+            mark = before - disorder
+            late = ~unmarked & ((ts // window) * window + window <= mark) & (ts != none)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(f.name) for f in kept]
+                + [pa.array(mark, mask=unmarked).cast(pa.timestamp("us", "UTC")), pa.array(late)],
+                names=schema.names)
 
+    return pinned.mapInArrow(scan, schema)

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions import day_label, minute_label, minute_start
-from edgetally.operators.joins import (
-    DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, outer_join_marked,
-)
+from edgetally.operators.joins import outer_join_marked, require_small
 
 NO_OWNER = "-"
 
@@ -40,22 +38,18 @@ def owner_map(owners: DataFrame) -> DataFrame:
 def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``user_id`` (null when the domain has no owner) to each row.
 
-    The resolved owner table is broadcast after a row-count check, so the
+    The resolved owner table is broadcast after a check of its size, so the
     log is never shuffled for the lookup.
     """
-    resolved = broadcast_if_small(resolve_owners(owners))
+    resolved = F.broadcast(require_small(resolve_owners(owners)))
     keyed = rows.withColumn("domain_key", domain_key("domain"))
     return keyed.join(resolved, "domain_key", "left").drop("domain_key")
 
 
-def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute",
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute") -> DataFrame:
     """Traffic per (period, owner); ``-`` collects domains with no owner.
 
-    When the resolved owner table fits a broadcast (checked by counting it),
-    each row is joined map-side and one partial-then-final aggregate follows:
-    a single exchange. A larger owner table is met by the log's (period,
-    domain key) sums instead, so the shuffled join carries one row per domain
+    The log is first summed per period and domain, so the join carries one row per domain
     and period rather than one per record. ``period`` is ``minute`` (column
     ``time``) or ``day`` (column ``day``, with a ``lines`` count).
     """
@@ -67,13 +61,9 @@ def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute",
         raise ValueError(f"unknown period {period!r}")
     resolved = resolve_owners(owners)
     keyed = rows.select(bucket.alias("_bucket"), domain_key("domain").alias("domain_key"), "traffic")
-    if fits_broadcast(resolved, broadcast_rows):
-        joined = (keyed.join(F.broadcast(resolved), "domain_key", "left")
-                  .withColumn("lines", F.lit(1)))
-    else:
-        pre = (keyed.groupBy("_bucket", "domain_key")
-               .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
-        joined = pre.join(resolved, "domain_key", "left")
+    summed = (keyed.groupBy("_bucket", "domain_key")
+              .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
+    joined = summed.join(resolved, "domain_key", "left")
     out = (joined.groupBy("_bucket", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
            .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines")))
     cols = [label("_bucket").alias(name), "user_id", "traffic"]
@@ -82,8 +72,7 @@ def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute",
     return out.select(*cols)
 
 
-def owner_monthly_invoice(rows: DataFrame, owners: DataFrame,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def owner_monthly_invoice(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Per UTC calendar month and owner: traffic, record count and the number
     of distinct active domain keys; ``-`` collects domains with no owner.
 
@@ -91,16 +80,11 @@ def owner_monthly_invoice(rows: DataFrame, owners: DataFrame,
     aggregate, so one hot domain costs one row per task, not a hot shuffle
     partition. Those sums hold one row per active domain and month, which
     makes the distinct-domain count a plain row count after the owner join.
-    The resolved owner table is broadcast only when its count fits
-    ``broadcast_rows``; otherwise the join is shuffled, still over per-domain
-    sums rather than records.
     """
     per_domain = (rows.groupBy(F.date_trunc("month", "event_ts").alias("_month"),
                                domain_key("domain").alias("domain_key"))
                   .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
     resolved = resolve_owners(owners)
-    if fits_broadcast(resolved, broadcast_rows):
-        resolved = F.broadcast(resolved)
     joined = per_domain.join(resolved, "domain_key", "left")
     out = (joined.groupBy("_month", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
            .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines"),

@@ -3,11 +3,13 @@ rollups and reports."""
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.functions import hour_label
+from edgetally.functions import hour_label, minute_label
 from edgetally.operators.accesslog import (
     LOG_ROW, dedup_records, log_rejects, stage_log, staged_valid_rows, valid_log_rows,
 )
@@ -20,12 +22,12 @@ from edgetally.operators.traffic import (
 )
 from edgetally.session import shared_dir, use_utc
 from edgetally.sources.documents import DocumentIndex, to_documents
-from edgetally.sources.tables import read_table, spread
+from edgetally.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, tables_dir, "access_lines"))
+    return read_table(spark, tables_dir, "access_lines")
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
@@ -137,18 +139,17 @@ WINDOW_SLICES = 8
 
 
 def label_and_sum(frame: pd.DataFrame) -> pd.DataFrame:
-    """User window function: for each window in ``frame``, the minute of its
-    first row as the label and the sum of its traffic."""
+    """User window function: for each window in ``frame``, the time of its
+    first row and the sum of its traffic."""
     keys = [c for c in ("domain", "window_start", "_slice") if c in frame.columns]
     out = (frame.groupby(keys, sort=False)
            .agg(first_ts=("event_ts", "first"), traffic=("traffic", "sum")).reset_index())
-    out["time"] = out["first_ts"].dt.strftime("%Y-%m-%d %H:%M")
     return out
 
 
 def _merge_slices(slices: DataFrame) -> DataFrame:
     return (slices.groupBy("window_start", "domain")
-            .agg(F.min("time").alias("time"), F.sum("traffic").alias("traffic"))
+            .agg(minute_label(F.min("first_ts")).alias("time"), F.sum("traffic").alias("traffic"))
             .select("time", "domain", "traffic"))
 
 
@@ -160,26 +161,25 @@ def event_time_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     slices' sums merge in a built-in aggregate.
     """
     rows = valid_log_rows(_lines(spark, tables_dir))
-    schema = "window_start timestamp, domain string, time string, traffic bigint"
+    schema = "window_start timestamp, domain string, first_ts timestamp, traffic bigint"
     return window_apply(rows, "domain", "event_ts", 60, label_and_sum, schema,
                         split=WINDOW_SLICES, split_on=["topic_partition", "log_offset"],
                         combine=_merge_slices)
 
 
 def domain_traffic_documents(spark: SparkSession, tables_dir: str,
-                             index_path: str | None = None, runs: int = 2) -> DataFrame:
+                             index_path: str | None = None) -> DataFrame:
     """Upsert per-minute traffic documents (id ``time-domain``) into an index.
 
-    The job writes its documents as one batch; running it again replaces that
-    batch, so the index holds the same documents. Returns the index content
-    after ``runs`` runs.
+    Each run is a new batch: its documents replace those with the same id, and
+    all others stay, so running it again over the same log changes nothing.
+    Returns the index content.
     """
     index = DocumentIndex(spark, index_path or shared_dir(spark, "traffic-index"))
     lines = _lines(spark, tables_dir)
     docs = to_documents(traffic_per_minute(valid_log_rows(lines)), ["time", "domain"],
                         ["time", "domain", "traffic"])
-    for _ in range(runs):
-        index.upsert(docs, batch_id=0)
+    index.upsert(docs, 0, source=f"run-{uuid.uuid4().hex}")
     return index.read()
 
 

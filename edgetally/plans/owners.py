@@ -11,17 +11,18 @@ from edgetally.operators.accesslog import LOG_ROW, dedup_records, valid_log_rows
 from edgetally.operators.extensions import (
     filter_by_side_file, map_partitions_with, ship_side_file,
 )
+from edgetally.operators.joins import MAX_SHIPPED_BYTES, require_small
 from edgetally.operators.owners import (
     dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
     owner_monthly_invoice, owner_traffic, resolve_owners, with_owner,
 )
 from edgetally.session import ensure_checkpoint_dir, shared_dir, use_utc
-from edgetally.sources.tables import read_table, spread
+from edgetally.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    return (valid_log_rows(spread(read_table(spark, tables_dir, "access_lines"))),
+    return (valid_log_rows(read_table(spark, tables_dir, "access_lines")),
             read_table(spark, tables_dir, "domain_owners"))
 
 
@@ -100,15 +101,16 @@ def broadcast_owner_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class OwnerLookup:
-    """A lookup resource over a resolved owner table stored as parquet.
+    """A lookup resource over a resolved owner table shipped to every worker as parquet.
 
     Opened once per partition: it reads the table into a dict; ``close``
     releases it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, name: str):
         import pyarrow.dataset as ds
-        table = ds.dataset(path.removeprefix("file:"), format="parquet").to_table(
+        from pyspark import SparkFiles
+        table = ds.dataset(SparkFiles.get(name), format="parquet").to_table(
             columns=["domain_key", "user_id"])
         self.owners = dict(zip(table.column("domain_key").to_pylist(),
                                table.column("user_id").to_pylist()))
@@ -120,26 +122,21 @@ class OwnerLookup:
         self.owners = {}
 
 
-# Largest owner table a task loads whole, in rows.
-LOOKUP_MAX_ROWS = 2_000_000
-
-
 def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
-                               lookup_path: str | None = None,
-                               max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+                               lookup_path: str | None = None, max_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
     """The owner enrichment with one lookup resource per data partition.
 
     The resolved owner table is written to a shared folder first; each
     partition opens it once, maps its batches, and closes it at the end, also
     on failure. The lookup key is computed in Spark so its case mapping is
-    the same as the join's. A table above ``max_rows`` is not loaded into
-    tasks; the enrichment then runs as a join.
+    the same as the join's. A table above ``max_bytes`` is an error.
     """
     rows, owners = _inputs(spark, tables_dir)
     path = lookup_path or shared_dir(spark, "owner-lookup")
     resolve_owners(owners).write.mode("overwrite").parquet(path)
-    if spark.read.parquet(path).count() > max_rows:
-        return with_owner(rows, owners).select(*LOG_ROW, "user_id")
+    require_small(spark.read.parquet(path), max_bytes)
+    spark.sparkContext.addFile(path, recursive=True)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
     keyed = rows.withColumn("_key", domain_key("domain"))
 
     def enrich(resource: OwnerLookup, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -149,21 +146,17 @@ def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
 
     schema = "topic_partition int, log_offset bigint, event_ts timestamp, domain string, " \
              "traffic bigint, user_id string"
-    return map_partitions_with(keyed, lambda: OwnerLookup(path), enrich, schema)
+    return map_partitions_with(keyed, lambda: OwnerLookup(name), enrich, schema)
 
 
 def unregistered_domain_lines(spark: SparkSession, tables_dir: str,
-                              side_dir: str | None = None,
-                              max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+                              side_dir: str | None = None, max_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
     """Valid records whose exact domain text is not listed in the registered
     domain file, which is written first and shipped to every task. A list
-    above ``max_rows`` lines is not shipped; the filter then runs as an anti
-    join."""
+    above ``max_bytes`` is an error."""
     rows, owners = _inputs(spark, tables_dir)
     listed = owners.where(F.col("domain").isNotNull())
-    if listed.count() > max_rows:
-        return rows.select(*LOG_ROW).join(listed.select("domain").distinct(), "domain", "left_anti") \
-            .select(*LOG_ROW)
+    require_small(listed.select("domain"), max_bytes)
     folder = side_dir or shared_dir(spark, "registered-domains")
     name = ship_side_file(listed, "domain", folder)
     return filter_by_side_file(rows.select(*LOG_ROW), "domain", name, keep_listed=False)

@@ -41,7 +41,7 @@ def integer_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_sink(spark: SparkSession, tables_dir: str, folder: str | None = None,
-              writers: int = 2, runs: int = 2) -> DataFrame:
+              writers: int = 2, runs: int = 1) -> DataFrame:
     """Write number lines as text with ``writers`` writers, replacing earlier
     output; returns the folder's lines after ``runs`` runs."""
     folder = folder or shared_dir(spark, "text-sink")

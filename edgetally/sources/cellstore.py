@@ -8,6 +8,7 @@ take the same cells through ``foreachPartition`` puts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,15 @@ class CellStore:
 
     def put(self, cells: DataFrame) -> None:
         """Append one new version per written cell (``row_key, family,
-        qualifier, value``; one row per cell)."""
-        stamped = cells.select(*CELL_KEY, F.current_timestamp().alias("cell_ts"), "value")
+        qualifier, value``; one row per cell), stamped later than every stored
+        version, also those dated in the future."""
+        newest = None
+        try:
+            newest = self.cells().agg(F.max("cell_ts")).first()[0]
+        except AnalysisException:
+            pass  # nothing stored yet
+        later = F.lit(newest).cast("timestamp") + F.expr("interval 1 microsecond")
+        stamped = cells.select(*CELL_KEY, F.greatest(F.current_timestamp(), later).alias("cell_ts"), "value")
         stamped.select(*CELL_COLUMNS).write.mode("append").parquet(self.path)
 
     def cells(self) -> DataFrame:

@@ -27,8 +27,9 @@ class DocumentIndex:
     def __init__(self, spark: SparkSession, path: str):
         self._log = BatchLogTable(spark, path, ["doc_id"], DOC_SCHEMA)
 
-    def upsert(self, docs: DataFrame, batch_id: int) -> None:
-        self._log.write(docs, batch_id)
+    def upsert(self, docs: DataFrame, batch_id: int, source: str | None = None) -> None:
+        """Store a batch; the same batch of the same source replaces itself."""
+        self._log.write(docs, batch_id, source)
 
     def read(self) -> DataFrame:
         """Current content: per id, the document of the latest batch."""

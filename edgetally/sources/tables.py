@@ -13,14 +13,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table. Column pruning and filters reach the parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a scan with fewer splits than the cluster has cores.
-
-    A parquet file is split by row groups, so a small table may arrive as one
-    or two tasks. Below the default parallelism the rows are spread
-    round-robin before CPU-heavy parsing; large inputs, which already have
-    more splits than cores, are left as they are and never shuffled here.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -13,6 +13,8 @@ a micro-batch again after a failure. A merge-on-read layout handles both:
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,27 +35,60 @@ class BatchLogTable:
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
         self.schema = spark.createDataFrame([], schema).schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store ``df`` as batch ``batch_id``, replacing an earlier attempt."""
+    def _name(self, batch_id: int, source: str | None) -> str:
+        """A batch is known by what wrote it and its number there. A stream's id comes
+        from its checkpoint, so a new checkpoint is another source."""
+        source = source or self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "job"
+        return f"{source}-{int(batch_id)}"
+
+    def _place(self, name: str) -> int:
+        """The batch's place in the table, fixed at its first attempt: later batches of any
+        source come after it. Sources may take turns but not write at the same time."""
+        path = f"{self.path}/_places/{name}"
+        known = _read_or_none(self.spark, path)
+        row = known.first() if known is not None else None
+        if row is None:
+            row = (time.time_ns() // 1000,)
+            self.spark.createDataFrame([row], "place bigint").write.mode("overwrite").parquet(path)
+        return row[0]
+
+    def write(self, df: DataFrame, batch_id: int, source: str | None = None) -> None:
+        """Store ``df`` as batch ``batch_id`` of its source, replacing an earlier attempt."""
         cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
-
-    def commit(self, df: DataFrame, batch_id: int) -> bool:
-        """Write batch ``batch_id`` once: skipped (False) when its commit
-        marker exists, else written and then marked. A crash between the two
-        leaves no marker, so the rerun rewrites the same batch folder."""
-        batch_id = int(batch_id)
-        if self.is_committed(batch_id):
+        place = self._place(self._name(batch_id, source))
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={place}")
+
+    def commit(self, df: DataFrame, batch_id: int, source: str | None = None) -> bool:
+        """Write a batch once: skipped (False) when its commit marker exists, else
+        written and then marked. A crash between the two leaves no marker, so the
+        rerun rewrites the same batch folder."""
+        if self.is_committed(batch_id, source):
             return False
-        self.write(df, batch_id)
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            f"{self.path}/_commits/batch_id={batch_id}")
+        self.write(df, batch_id, source)
+        self.spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(
+            f"{self.path}/_commits/{self._name(batch_id, source)}")
         return True
 
-    def is_committed(self, batch_id: int) -> bool:
-        log = _read_or_none(self.spark, f"{self.path}/_commits")
-        return log is not None and log.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
+    def is_committed(self, batch_id: int, source: str | None = None) -> bool:
+        """Looks at this batch's marker only."""
+        return _read_or_none(self.spark, f"{self.path}/_commits/{self._name(batch_id, source)}") is not None
+
+    def new_records(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Topic records that no other source has merged, by the last offset of each partition.
+
+        Call it before ``commit``: it also notes how far this batch reads.
+        """
+        own = self._name(batch_id, None)
+        source, path = own.rsplit("-", 1)[0], f"{self.path}/_offsets"
+        seen = _read_or_none(self.spark, path)
+        (records.groupBy("topic_partition").agg(F.max("log_offset").alias("upto"))
+         .withColumn("source", F.lit(source)).write.mode("overwrite").parquet(f"{path}/batch={own}"))
+        if seen is None:
+            return records
+        others = (seen.where(F.col("source") != source).groupBy(F.col("topic_partition").alias("_p"))
+                  .agg(F.max("upto").alias("_upto")))
+        return (records.join(others, F.col("topic_partition") == F.col("_p"), "left")
+                .where("_upto is null or log_offset > _upto").select(*records.columns))
 
     def _rows(self) -> DataFrame | None:
         """Snapshot rows (stamped with its batch id) plus newer batches."""

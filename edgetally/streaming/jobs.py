@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from edgetally.functions import minute_label
 from edgetally.operators.accesslog import log_rejects, valid_log_rows
 from edgetally.operators.owners import NO_OWNER, domain_key, resolve_owners
-from edgetally.operators.joins import broadcast_if_small
+from edgetally.operators.joins import require_small
 from edgetally.operators.students import latest_students, parse_students
 from edgetally.operators.traffic import traffic_per_minute
 from edgetally.sources.documents import DocumentIndex, to_documents
@@ -89,7 +89,7 @@ def start_owner_traffic_stream(records: DataFrame, owners: DataFrame, out_path:
     """Per-owner traffic per event-time minute: each streamed row joins the
     static, broadcast owner table; windows are written once, when closed."""
     rows = valid_log_rows(records).withWatermark("event_ts", "10 seconds")
-    resolved = broadcast_if_small(resolve_owners(owners))
+    resolved = F.broadcast(require_small(resolve_owners(owners)))
     joined = rows.withColumn("domain_key", domain_key("domain")).join(resolved, "domain_key", "left")
     agg = (joined.groupBy(F.window("event_ts", "60 seconds"),
                           F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
@@ -118,7 +118,8 @@ def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str
     traffic.
 
     Each batch stores only its contribution and a commit marker (O(batch)
-    writes); a replayed batch that already committed is skipped. The table
+    writes); a replayed batch that already committed is skipped, and so are records
+    that an earlier stream with another checkpoint has merged. The table
     is the sum over batches, read as the latest compacted snapshot plus the
     batches after it; every ``compact_every`` batches a new snapshot is
     written. Read it with ``traffic_table(spark, table_path).read_sum()``.
@@ -126,7 +127,7 @@ def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str
     table = traffic_table(records.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(traffic_per_minute(valid_log_rows(batch)), batch_id)
+        table.commit(traffic_per_minute(valid_log_rows(table.new_records(batch, batch_id))), batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(resolve="sum")
 

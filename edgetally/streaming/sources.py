@@ -15,8 +15,9 @@ def topic_stream(spark: SparkSession, topic: str, group_id: str,
                  max_records_per_batch: int | None = None) -> DataFrame:
     """Stream a topic from its earliest offset as a named consumer group.
 
-    With ``bootstrap_servers`` the Kafka source is used; the group's progress
-    is the query checkpoint. Without it, ``folder`` holds the topic's records
+    With ``bootstrap_servers`` the Kafka source is used. Every query gets a group
+    of its own that begins with ``group_id``: queries that shared one would each
+    see a part of the topic. Progress is kept in the query's checkpoint. Without it, ``folder`` holds the topic's records
     as parquet files in the same column layout (an offline topic), read in
     file order.
     """
@@ -24,7 +25,7 @@ def topic_stream(spark: SparkSession, topic: str, group_id: str,
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic)
-                  .option("kafka.group.id", group_id)
+                  .option("groupIdPrefix", group_id)
                   .option("startingOffsets", "earliest"))
         if max_records_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", max_records_per_batch)

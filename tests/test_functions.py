@@ -68,3 +68,9 @@ def test_strict_timestamp(spark):
     for bad in texts[1:6]:
         assert got[bad] is None, bad
     assert df.select(F.count(strict_timestamp("s"))).first()[0] == 2
+
+
+def test_integers_with_line_breaks_are_rejected(spark):
+    from edgetally.functions import parse_int, parse_long
+    df = spark.createDataFrame([(x,) for x in ("12\r", "12\n", "12\t", " 12 ")], "x string")
+    assert [tuple(r) for r in df.select(parse_int("x"), parse_long("x")).collect()] == [(None, None)] * 3 + [(12, 12)]

@@ -42,3 +42,22 @@ def test_matches_sequential_model(spark, spec, partitions):
     rows = [(BASE + dt.timedelta(seconds=a), p, i, BASE + dt.timedelta(seconds=e))
             for i, (a, p, e) in enumerate(spec)]
     assert run(spark, rows, partitions) == brute_force(rows)
+
+
+def test_result_may_be_coalesced_and_united(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 2)
+    rows = [(base + dt.timedelta(seconds=i), 0, i, base + dt.timedelta(seconds=i - (400 if i % 7 == 0 else 0)))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "broker_ts timestamp, topic_partition int, log_offset bigint, event_ts timestamp")
+    marked = mark_late(df, num_partitions=4)
+    late = {r.log_offset for r in marked.collect() if r.late}
+    assert late and {r.log_offset for r in marked.coalesce(1).collect() if r.late} == late
+    assert [r.log_offset in late for r in marked.union(marked).collect() if r.late] == [True] * 2 * len(late)
+
+
+def test_any_year(spark):
+    df = spark.sql("""select timestamp'2026-03-02' + make_dt_interval(0, 0, 0, id) broker_ts, 0 topic_partition, id log_offset,
+                   if(id = 1, timestamp'9999-12-31 23:59:00', timestamp'0001-01-02') event_ts from range(3)""")
+    got = mark_late(df, num_partitions=2).selectExpr("log_offset", "late", "year(event_ts) y", "year(watermark) w")
+    assert sorted(tuple(r) for r in got.collect()) == [(0, False, 1, None), (1, False, 9999, 1), (2, True, 1, 9999)]

@@ -60,8 +60,6 @@ def test_job_matches_oracle(spark, request, name, which):
 
 
 @pytest.mark.parametrize("job", [owners.per_partition_owner_lookup, owners.unregistered_domain_lines])
-def test_fallback_beyond_size_limit(spark, tables, job):
-    name = job.__name__
-    got = rows_of_spark(job(spark, tables, max_rows=0))
-    want = rows_of_duck(duck(tables), oracle_sql(name))
-    assert not diff(got, want), diff(got, want)
+def test_table_too_large_to_ship_is_an_error(spark, tables, job):
+    with pytest.raises(ValueError, match="too large to ship"):
+        job(spark, tables, max_bytes=1000)

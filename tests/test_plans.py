@@ -53,19 +53,10 @@ def test_owner_traffic_one_exchange_when_broadcast(spark, tables):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in text
-    # One exchange resolves the small owner table; the log is shuffled once.
-    assert text.count("Arguments: hashpartitioning") == 2
-    assert text.count("Arguments: hashpartitioning(_bucket") == 1
+    # The log is summed per minute and domain before it meets the owners.
+    assert text.count("Arguments: hashpartitioning(_bucket") == 2
 
 
-def test_owner_traffic_pre_aggregates_for_large_owner_tables(spark, tables):
-    from edgetally.operators.accesslog import valid_log_rows
-    from edgetally.operators.owners import owner_traffic
-    from edgetally.sources.tables import read_table
-    rows = valid_log_rows(read_table(spark, tables, "access_lines"))
-    owner_rows = read_table(spark, tables, "domain_owners")
-    big = owner_traffic(rows, owner_rows, broadcast_rows=0)
-    small = owner_traffic(rows, owner_rows)
-    assert sorted(big.collect()) == sorted(small.collect())
-    physical = formatted(big, "extended").split("== Physical Plan ==")[1]
-    assert physical.count("HashAggregate") >= 4
+def test_record_copies_are_removed_by_hash(spark, tables):
+    text = formatted(logs.access_lines_dedup(spark, tables))
+    assert "HashAggregate" in text and "SortAggregate" not in text

@@ -54,13 +54,14 @@ def test_incremental_merge_replay_is_noop(spark, tmp_folder):
     put_topic_file(spark, src, 0, [log_line("2024-01-01 10:00:05", 1), "broken line"])
     put_topic_file(spark, src, 1, [log_line("2024-01-01 10:00:06", 2), log_line("2024-01-01 10:05:00", 5)])
     records = topic_records(topic_stream(spark, "log", "g", folder=src, max_records_per_batch=1))
-    jobs.start_incremental_merge(records, f"{tmp_folder}/t", f"{tmp_folder}/ck", ONCE).awaitTermination()
+    query = jobs.start_incremental_merge(records, f"{tmp_folder}/t", f"{tmp_folder}/ck", ONCE)
+    query.awaitTermination()
     table = jobs.traffic_table(spark, f"{tmp_folder}/t")
     got = {r["time"]: r["traffic"] for r in table.read_sum().collect()}
     assert got == {"2024-01-01 10:00": 3, "2024-01-01 10:05": 5}
-    assert table.is_committed(0) and table.is_committed(1)
+    assert table.is_committed(0, query.id) and table.is_committed(1, query.id)
     replay = spark.createDataFrame([("2024-01-01 10:00", "a.test", 100)], table.schema)
-    assert not table.commit(replay, 1)
+    assert not table.commit(replay, 1, query.id)
     assert {r["time"]: r["traffic"] for r in table.read_sum().collect()} == got
     table.compact(resolve="sum")
     assert {r["time"]: r["traffic"] for r in table.read_sum().collect()} == got
@@ -98,3 +99,16 @@ def test_window_upserts_keep_open_windows(spark, tmp_folder):
     got = {(r["window_start"].second, r["token"]): r["count"]
            for r in jobs.read_window_table(spark, f"{tmp_folder}/t", ["window_start", "token"], schema).collect()}
     assert got == {(0, "a"): 1, (0, "b"): 1, (5, "a"): 1}
+
+
+def test_merge_with_a_new_checkpoint_counts_each_record_once(spark, tmp_folder):
+    line = "app\tNO\tM\t2026-03-02 10:00:0{}\t10.0.0.1\ta.test\t{}\t"  # made up for the test
+    schema = "topic_partition int, log_offset bigint, broker_ts timestamp, value string"
+    rows = lambda *offsets: spark.createDataFrame([(0, o, None, line.format(o, 10 ** o)) for o in offsets], schema)
+    rows(0, 1).write.parquet(f"{tmp_folder}/in")
+    for run in ("one", "two"):
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_folder}/in")
+        query = jobs.start_incremental_merge(stream, f"{tmp_folder}/t", f"{tmp_folder}/{run}", {"availableNow": True})
+        query.awaitTermination()
+        rows(2).write.mode("append").parquet(f"{tmp_folder}/in") if run == "one" else None
+    assert [r.traffic for r in jobs.traffic_table(spark, f"{tmp_folder}/t").read_sum().collect()] == [111]

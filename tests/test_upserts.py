@@ -76,7 +76,8 @@ def test_batch_log_compaction_keeps_content(spark, tmp_folder):
     table = BatchLogTable(spark, f"{tmp_folder}/log", ["k"], "k string, v bigint")
     table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
     table.write(spark.createDataFrame([("a", 3)], "k string, v bigint"), 1)
-    assert table.compact() == 1
+    upto = table.compact()
+    assert upto is not None and table.compact() == upto
     table.write(spark.createDataFrame([("b", 5), ("c", 7)], "k string, v bigint"), 2)
     table.write(spark.createDataFrame([("a", 9)], "k string, v bigint"), 1)
     got = {r["k"]: r["v"] for r in table.read().collect()}
@@ -109,3 +110,22 @@ def test_cell_history_splits_a_hot_cell(spark):
     for parts in (1, 4, 16):
         got = sorted((tuple(r) for r in cell_history(df, parts).collect()), key=repr)
         assert got == want
+
+
+def test_a_second_source_adds_to_the_table(spark, tmp_folder):
+    table = BatchLogTable(spark, f"{tmp_folder}/t", ["k"], "k string, v bigint")
+    day = lambda *rows: spark.createDataFrame(rows, "k string, v bigint")
+    assert table.commit(day(("a", 1), ("b", 1)), 0, "first")
+    assert table.commit(day(("b", 2)), 0, "second") and not table.commit(day(("b", 9)), 0, "second")
+    table.compact()
+    assert table.commit(day(("c", 3)), 0, "third")
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 1, "b": 2, "c": 3}
+
+
+def test_written_cells_come_after_future_versions(spark, tmp_folder):
+    import datetime as dt
+    store = CellStore(spark, f"{tmp_folder}/store")
+    schema = "row_key binary, family string, qualifier string, cell_ts timestamp, value binary"
+    spark.createDataFrame([(b"1", "o", "city", dt.datetime(2090, 1, 1), b"old")], schema).write.parquet(store.path)
+    store.put(spark.createDataFrame([(b"1", "o", "city", b"new")], "row_key binary, family string, qualifier string, value binary"))
+    assert [bytes(r.value) for r in store.current_view().collect()] == [b"new"]
