@@ -7,9 +7,9 @@ Jaccard similarity of their weighted shingles. Shingles whose next arrival is la
 every register's are done, so nearly all are visited once.
 
 Texts with equal words are folded first. Texts that share a band are compared with the
-smallest id of their bucket; what agrees is joined into classes. Only pairs of different
-classes that still share a bucket are compared after that, so a large group of copies
-costs one comparison per member and no link between different texts is passed over.
+head of their bucket; what agrees is joined into classes. This is repeated with other heads
+and with buckets of texts that agree in several bands, for those outside the head's class.
+Every round compares each member once, so a large group costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
+#: Each round's buckets: texts that agree in a band and in those so many places further on.
+FINER = ((), (), (1,), (2,), (1, 2))
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -40,30 +42,35 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return textbytes.mix(total)
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The element that arrives first in each register."""
-    arrival = np.full(registers, np.inf)
-    holder = np.zeros(registers, dtype=np.uint64)
+def signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray, count: int, registers: int) -> np.ndarray:
+    """For each of ``count`` texts, the element that arrives first in each register.
+
+    ``texts`` has the text of each element. All texts advance together, one arrival of every
+    element that may still matter per round.
+    """
+    arrival = np.full(count * registers, np.inf)
+    holder = np.zeros(count * registers, dtype=np.uint64)
     clock, state = np.zeros(len(elements)), elements
     while len(elements):
         state = textbytes.mix(state + np.uint64(0x9E3779B97F4A7C15))
         clock = clock - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53) / weights
         register = (textbytes.mix(state ^ np.uint64(0xD1B54A32D192ED03)) % np.uint64(registers)).astype(np.int64)
-        late_first = np.lexsort((elements, clock))[::-1] if len(elements) < registers else np.argsort(clock)[::-1]
-        best, who = np.full(registers, np.inf), np.zeros(registers, dtype=np.uint64)
-        best[register[late_first]], who[register[late_first]] = clock[late_first], elements[late_first]
-        sooner = best < arrival
-        arrival[sooner], holder[sooner] = best[sooner], who[sooner]
-        going = clock < arrival.max()
-        elements, weights, clock, state = elements[going], weights[going], clock[going], state[going]
-    return holder
-
-
-def band_hashes(holder: np.ndarray, bands: int) -> np.ndarray:
-    rows = holder.reshape(bands, -1)
-    total = np.arange(1, bands + 1, dtype=np.uint64)
-    for column in rows.T:
-        total = textbytes.mix(total * np.uint64(0x9E3779B97F4A7C15) + column)
+        cell = texts * registers + register
+        np.minimum.at(arrival, cell, clock)
+        first = arrival[cell] == clock
+        holder[cell[first]] = elements[first]
+        going = clock < arrival.reshape(count, registers).max(axis=1)[texts]
+        elements, weights, texts = elements[going], weights[going], texts[going]
+        clock, state = clock[going], state[going]
+    return holder.reshape(count, registers)
+
+
+def band_hashes(holders: np.ndarray, bands: int) -> np.ndarray:
+    """One hash for each text and band of registers."""
+    rows = holders.reshape(len(holders), bands, -1)
+    total = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(holders), 1))
+    for i in range(rows.shape[2]):
+        total = textbytes.mix(total * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
     return total.view(np.int64)
 
 
@@ -74,14 +81,18 @@ def with_bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in textbytes.slices(batches):
             words, firsts = textbytes.words_of(batch.column("text"))
             prints = np.zeros((2, batch.num_rows), dtype=np.uint64)
-            hashes = np.empty((batch.num_rows, bands), dtype=np.int64)
+            found, times = [], []
             for i in range(batch.num_rows):
                 own = words[firsts[i]:firsts[i + 1]]
                 place = textbytes.mix(np.arange(1, len(own) + 1, dtype=np.uint64))
                 prints[0, i] = (own * (place | np.uint64(1))).sum(dtype=np.uint64)
                 prints[1, i] = textbytes.mix(own ^ place).sum(dtype=np.uint64) + np.uint64(len(own))
                 elements, counts = np.unique(shingles(own), return_counts=True)
-                hashes[i] = band_hashes(signature(elements, counts.astype(np.float64), bands * rows), bands)
+                found.append(elements)
+                times.append(counts)
+            holders = signatures(np.concatenate(found), np.concatenate(times).astype(np.float64),
+                                 np.repeat(np.arange(batch.num_rows), [len(x) for x in found]), batch.num_rows, bands * rows)
+            hashes = band_hashes(holders, bands)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, hashes.size + 1, bands), pa.int32()),
@@ -149,33 +160,37 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = with_bands(docs.where("doc_id is not null"), bands, band_rows)
+    signed = with_bands(docs.where("doc_id is not null"), bands, band_rows).checkpoint()
     # Fold equal word sequences: bands are equal within a fold, so any one of them will do.
     folds = signed.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("fold"), F.first("bands").alias("bands"))
     folds = folds.checkpoint()
     members = (signed.select("doc_id", "print_a", "print_b")
                .join(folds.select("print_a", "print_b", "fold"), ["print_a", "print_b"]).select("doc_id", "fold"))
-    buckets = (folds.select("fold", F.posexplode("bands").alias("band", "hash"))
-               .select("fold", F.xxhash64("band", "hash").alias("bucket")))
-    shared = buckets.groupBy("bucket").agg(F.min("fold").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = buckets.join(shared.select("bucket", "head"), "bucket").checkpoint()
-    stars = crowded.where("fold != head").select(F.col("fold").alias("a"), F.col("head").alias("b")).distinct()
-    links = similar_pairs(stars, docs, threshold).checkpoint()
-    classes = connected(links)
-
-    labelled = (crowded.join(classes, F.col("fold") == F.col("id"), "left")
-                .select("bucket", "fold", "head", F.coalesce("class_id", "fold").alias("class_id")))
-    # In a bucket of several classes, members outside the head's class meet all others.
-    heads = labelled.where("fold = head").select("bucket", F.col("class_id").alias("head_class"))
-    split = labelled.join(heads, "bucket")
-    outside = split.where("class_id != head_class").select(
-        "bucket", F.col("fold").alias("a"), F.col("class_id").alias("class_a"))
-    others = labelled.where("fold != head").select("bucket", F.col("fold").alias("b"), F.col("class_id").alias("class_b"))
-    rest = (outside.join(others, "bucket").where("class_a != class_b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = similar_pairs(rest.join(stars, ["a", "b"], "left_anti"), docs, threshold).checkpoint()
-    if not more.isEmpty():
-        classes = connected(links.union(more))
+    other = lambda step: F.expr(f"bands[(band + {step}) % {bands}]")
+    buckets = (folds.select("fold", "bands", F.posexplode("bands").alias("band", "hash"))
+               .select("fold", F.array(*[F.xxhash64("band", "hash", *[other(s) for s in steps])
+                                         for steps in FINER]).alias("keys")))
+    shared = buckets.groupBy(F.col("keys")[0].alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = buckets.join(shared, F.col("keys")[0] == F.col("key")).select("fold", "keys").checkpoint()
+    classes = folds.select(F.col("fold").alias("id"), F.col("fold").alias("class_id")).limit(0)
+    tested = links = None
+    for turn in range(len(FINER)):
+        labelled = (crowded.join(classes, F.col("fold") == F.col("id"), "left")
+                    .select(F.col("keys")[turn].alias("bucket"), "fold", F.coalesce("class_id", "fold").alias("class_id")))
+        # Another member heads each bucket in every round; the first round takes the smallest id.
+        rank = F.xxhash64("fold", F.lit(turn)) if turn else F.lit(0)
+        heads = (labelled.groupBy("bucket").agg(F.min(F.struct(rank.alias("r"), "fold", "class_id")).alias("h"))
+                 .select("bucket", F.col("h.fold").alias("head"), F.col("h.class_id").alias("head_class")))
+        pairs = (labelled.join(heads, "bucket").where("class_id != head_class")
+                 .select(F.greatest("fold", "head").alias("a"), F.least("fold", "head").alias("b")).distinct())
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        tested = pairs if tested is None else tested.union(pairs)
+        found = similar_pairs(pairs, docs, threshold).checkpoint()
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = connected(links)
 
     named = (members.join(classes, F.col("fold") == F.col("id"), "left")
              .select("doc_id", F.coalesce("class_id", "fold").alias("class_id")))

@@ -51,8 +51,8 @@ def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     e = rng.integers(0, 2 ** 63, 1000, dtype=np.uint64)
     w = rng.uniform(0.5, 3, 1000)
-    same = [np.mean(neardup.signature(e[:800] + np.uint64(k), w[:800], 500)
-                    == neardup.signature(e[200:] + np.uint64(k), w[200:], 500)) for k in range(8)]
+    one = lambda elements, weights: neardup.signatures(elements, weights, np.zeros(len(elements), np.int64), 1, 500)
+    same = [np.mean(one(e[:800] + np.uint64(k), w[:800]) == one(e[200:] + np.uint64(k), w[200:])) for k in range(8)]
     x, y = np.where(np.arange(1000) < 800, w, 0), np.where(np.arange(1000) >= 200, w, 0)
     expected = sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in range(200, 800))
     assert np.mean(same) == pytest.approx(expected, abs=0.03)
