@@ -13,9 +13,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +32,9 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
-BREAKS = re.compile("[ \n]+")
+ENCODED_AT_ONCE = 4096
+#: Lower-case letters of the Latin blocks, then ASCII marks other than the apostrophe.
+LATIN_WORD = re.compile("([a-zß-öø-ɏ]+)([!-&(-/:-@]*)")
 
 BLOCK_SCHEMA = ("part int, block int, part_start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
                 "base int, width int, rules binary, rule_lengths binary, symbols binary")
@@ -39,24 +44,55 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering words already seen.
 
     Such a tokenizer gives a text the ids of its space-separated pieces in turn, so each
-    distinct piece needs encoding once. The memory is emptied when it is full.
+    distinct piece needs encoding once. The memory is emptied when it is full. If the
+    tokenizer also lower-cases and splits letters from marks, a Latin word goes straight to
+    its vocabulary, past clean-up and splitting, and is shared by "Word" and "word,".
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores.
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        pieces = [BREAKS.split(t) if t else [] for t in texts]
+        self.words = None
+        steps = f"{self.tokenizer.normalizer} {self.tokenizer.pre_tokenizer}"
+        if "Lowercase" in steps and r"[\p{L}]+" in steps:
+            self.words = Tokenizer(self.tokenizer.model)
+            self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def learn(self, pieces: Iterable[str], tokenizer) -> None:
+        new = [p for p in pieces if p not in self.known]
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[i:i + ENCODED_AT_ONCE]
+            for piece, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = array("I", e.ids).tobytes()
+
+    def pieces_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces, as 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(e.ids, dtype=np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.uint32) for p in pieces]
+        new = [p for p in pieces if p not in self.known]
+        if self.words:
+            plain = {p: m.groups() for p in new if (m := LATIN_WORD.fullmatch(p.lower()))}
+            self.learn({word for word, _ in plain.values()}, self.words)
+            self.learn({marks for _, marks in plain.values()}, self.tokenizer)
+            for piece, (word, marks) in plain.items():
+                self.known[piece] = self.known[word] + self.known[marks]
+        self.learn(new, self.tokenizer)
+        return [self.known[p] for p in pieces]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        pieces = lists.flatten().dictionary_encode()
+        found = self.pieces_ids(pieces.dictionary.to_pylist())
+        sizes, at = np.array([len(x) // 4 for x in found], dtype=np.int64), pieces.indices.to_numpy()
+        each = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(found), dtype=np.uint32)))
+        ids = each.take(pieces.indices).flatten().to_numpy()
+        ends = np.append(0, np.cumsum(sizes[at]))[lists.offsets.to_numpy()]
+        return np.split(ids, ends[1:-1])
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -174,7 +210,7 @@ def encode_blocks(docs: DataFrame, order: list[str | Column], tokenizer: str | N
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in textbytes.slices(batches):
-            for name, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
+            for name, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
                 names.append(name)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(ids) + 1

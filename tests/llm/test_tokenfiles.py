@@ -16,7 +16,8 @@ def reference():
 
 
 ODD = [None, "", " ", "\n \t", "Hello  World's\x1cend", "a<|endoftext|>b <|ENDOFTEXT|>", "é ́x ΑΣ İ",
-       "aaaa " * 5000, " x y​z", "it 's don't 12345 ___ ?!", "x" * 3000, "日本語 テキスト"]
+       "aaaa " * 5000, " x y​z", "it 's don't 12345 ___ ?!", "x" * 3000, "日本語 テキスト",
+       "Word word, WORD. word.,! word's 'word' (word) word% Ünïcode-ÜNÏCODE; e\u0301t\u00e9, \u212b \u212a \u01c5 \u01c5. a\u00f7b x,\u0301"]
 
 
 def test_round_trip_equals_the_tokenizer(spark, documents, reference, tmp_folder):
