@@ -93,6 +93,27 @@ def owner_monthly_invoice(rows: DataFrame, owners: DataFrame) -> DataFrame:
                       "traffic", "lines", "domains")
 
 
+def contested_domains(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Domains that several users claim: who is billed now, and the traffic at stake.
+
+    ``claimants`` counts the users; ``tied`` says that another user's claim is as recent as
+    the billed one, so that only the row id decided. A domain without traffic has 0. Claims
+    are reduced to one row per domain and user first, so no domain's claims are held whole.
+    """
+    key = F.lower(F.trim("domain")).alias("domain")
+    latest = (owners.where(F.col("domain").isNotNull() & (F.length("user_id") > 0))
+              .groupBy(key, "user_id").agg(F.max(F.struct("updated_at", "config_id")).alias("last")))
+    contested = (latest.groupBy("domain", F.col("last.updated_at").alias("updated_at"))
+                 .agg(F.count(F.lit(1)).alias("users"), F.max_by("user_id", "last.config_id").alias("user_id"))
+                 .groupBy("domain").agg(F.max(F.struct("updated_at", "users", "user_id")).alias("top"),
+                                        F.sum("users").alias("claimants"))
+                 .where("claimants > 1"))
+    totals = domain_totals(rows.select(domain_key("domain").alias("domain"), "traffic"))
+    return contested.join(totals, "domain", "left").select(
+        "domain", "top.user_id", "claimants", (F.col("top.users") > 1).alias("tied"),
+        F.coalesce("traffic", F.lit(0).cast("bigint")).alias("traffic"))
+
+
 def domain_totals(rows: DataFrame) -> DataFrame:
     """Traffic per exact domain text."""
     return rows.groupBy("domain").agg(F.sum("traffic").alias("traffic"))

@@ -13,7 +13,7 @@ from edgetally.operators.extensions import (
 )
 from edgetally.operators.joins import MAX_SHIPPED_BYTES, require_small
 from edgetally.operators.owners import (
-    dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
+    contested_domains, dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
     owner_monthly_invoice, owner_traffic, resolve_owners, with_owner,
 )
 from edgetally.session import ensure_checkpoint_dir, shared_dir, use_utc
@@ -55,6 +55,13 @@ def owner_traffic_monthly_invoice(spark: SparkSession, tables_dir: str) -> DataF
     return owner_monthly_invoice(dedup_records(rows), owners)
 
 
+def contested_domain_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains claimed by several users, with the user billed now and the
+    traffic at stake, each topic record counted once; for settling invoices."""
+    rows, owners = _inputs(spark, tables_dir)
+    return contested_domains(dedup_records(rows), owners)
+
+
 def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     rows, owners = _inputs(spark, tables_dir)
     return join_totals_with_owners(domain_totals(rows), owners, how)

@@ -27,6 +27,7 @@ JOBS = {
     "owner_traffic_per_minute": owners.owner_traffic_per_minute,
     "owner_traffic_daily": owners.owner_traffic_daily,
     "owner_traffic_monthly_invoice": owners.owner_traffic_monthly_invoice,
+    "contested_domain_traffic": owners.contested_domain_traffic,
     "join_inner": owners.join_inner,
     "join_left_outer": owners.join_left_outer,
     "join_right_outer": owners.join_right_outer,

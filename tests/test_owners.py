@@ -1,7 +1,7 @@
 import datetime as dt
 
 from edgetally.operators.owners import (
-    domain_totals, join_totals_with_owners, resolve_owners, with_owner,
+    contested_domains, domain_totals, join_totals_with_owners, resolve_owners, with_owner,
 )
 
 T0 = dt.datetime(2025, 1, 1)
@@ -33,6 +33,16 @@ def test_with_owner_matches_case_insensitively(spark):
     assert got == {"A.TEST": "u3", "b.test": "u4", "c.test": None, "zz": None}
 
 
+def test_contested_domains_name_the_billed_user_and_ties(spark):
+    # Made-up claims: two users with no time at all, and one user who claims a domain twice.
+    more = [(8, "u8", "D.test", None), (9, "u4", "b.test", T0), (10, "u1", "e.test", T0), (11, "u2", "e.test ", None)]
+    claims = owners_df(spark)
+    claims = claims.union(spark.createDataFrame(more, claims.schema))
+    rows = spark.createDataFrame([("A.test", 5), ("a.test", 2), ("a.test ", 9), ("b.test", 1)], "domain string, traffic bigint")
+    got = sorted(tuple(r) for r in contested_domains(rows, claims).collect())
+    assert got == [("a.test", "u3", 3, True, 7), ("d.test", "u8", 2, True, 0), ("e.test", "u1", 2, False, 0)]
+
+
 def totals(spark):
     rows = spark.createDataFrame([("a.test", 5), ("a.test", 1), ("c.test", 2), ("x.test", 9)],
                                  "domain string, traffic bigint")
