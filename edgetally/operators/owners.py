@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions import day_label, minute_label, minute_start
@@ -114,6 +114,26 @@ def contested_domains(rows: DataFrame, owners: DataFrame) -> DataFrame:
         F.coalesce("traffic", F.lit(0).cast("bigint")).alias("traffic"))
 
 
+def silent_spans(heard: DataFrame, owners: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
+    """The longest runs of minutes in which a registered domain has no row in the log.
+
+    ``heard`` has the distinct ``domain`` keys and ``minute`` numbers (since 1970) with rows;
+    a domain never heard is silent from ``first_minute`` to ``last_minute``. A mark on either
+    side of the log turns every run into a gap between neighbours, so the output and the
+    work follow the minutes with traffic, not domains times minutes.
+    """
+    domains = owners.where(F.col("domain").isNotNull()).select(F.lower(F.trim("domain")).alias("domain")).distinct()
+    marks = domains.select("domain", F.explode(F.array(
+        F.lit(first_minute - 1).cast("bigint"), F.lit(last_minute + 1).cast("bigint"))).alias("minute"))
+    points = heard.select("domain", "minute").join(domains, "domain", "left_semi").union(marks)
+    before = F.lag("minute").over(Window.partitionBy("domain").orderBy("minute"))
+    label = lambda minute: minute_label(F.timestamp_seconds(minute * 60))
+    return (points.withColumn("before", before).where("minute - before > 1")
+            .select("domain", label(F.col("before") + 1).alias("silent_from"),
+                    label(F.col("minute") - 1).alias("silent_to"),
+                    (F.col("minute") - F.col("before") - 1).alias("minutes")))
+
+
 def domain_totals(rows: DataFrame) -> DataFrame:
     """Traffic per exact domain text."""
     return rows.groupBy("domain").agg(F.sum("traffic").alias("traffic"))

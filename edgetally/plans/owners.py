@@ -14,7 +14,7 @@ from edgetally.operators.extensions import (
 from edgetally.operators.joins import MAX_SHIPPED_BYTES, require_small
 from edgetally.operators.owners import (
     contested_domains, dense_minute_grid, domain_key, domain_totals, join_totals_with_owners, owner_map,
-    owner_monthly_invoice, owner_traffic, resolve_owners, with_owner,
+    owner_monthly_invoice, owner_traffic, resolve_owners, silent_spans, with_owner,
 )
 from edgetally.session import ensure_checkpoint_dir, shared_dir, use_utc
 from edgetally.sources.tables import read_table
@@ -62,6 +62,19 @@ def contested_domain_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contested_domains(dedup_records(rows), owners)
 
 
+def domain_silent_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of minutes in which a registered domain served nothing, to show
+    outages and unused registrations; the span is that of the whole log."""
+    rows, owners = _inputs(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    minute = F.unix_seconds(minute_start("event_ts")) / 60
+    heard = rows.select(domain_key("domain").alias("domain"), minute.cast("bigint").alias("minute")).distinct().checkpoint()
+    first, last = heard.agg(F.min("minute"), F.max("minute")).first()
+    if first is None:
+        return spark.createDataFrame([], "domain string, silent_from string, silent_to string, minutes bigint")
+    return silent_spans(heard, owners, first, last)
+
+
 def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     rows, owners = _inputs(spark, tables_dir)
     return join_totals_with_owners(domain_totals(rows), owners, how)

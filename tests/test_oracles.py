@@ -28,6 +28,7 @@ JOBS = {
     "owner_traffic_daily": owners.owner_traffic_daily,
     "owner_traffic_monthly_invoice": owners.owner_traffic_monthly_invoice,
     "contested_domain_traffic": owners.contested_domain_traffic,
+    "domain_silent_spans": owners.domain_silent_spans,
     "join_inner": owners.join_inner,
     "join_left_outer": owners.join_left_outer,
     "join_right_outer": owners.join_right_outer,

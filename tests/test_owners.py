@@ -1,7 +1,7 @@
 import datetime as dt
 
 from edgetally.operators.owners import (
-    contested_domains, domain_totals, join_totals_with_owners, resolve_owners, with_owner,
+    contested_domains, domain_totals, join_totals_with_owners, resolve_owners, silent_spans, with_owner,
 )
 
 T0 = dt.datetime(2025, 1, 1)
@@ -43,6 +43,16 @@ def test_contested_domains_name_the_billed_user_and_ties(spark):
     assert got == [("a.test", "u3", 3, True, 7), ("d.test", "u8", 2, True, 0), ("e.test", "u1", 2, False, 0)]
 
 
+def test_silent_spans_at_both_ends_and_between(spark):
+    heard = spark.createDataFrame([("a.test", 2), ("a.test", 3), ("a.test", 6), ("zz", 1), *[("b.test", m) for m in range(1, 8)]],
+                                  "domain string, minute bigint")
+    got = [tuple(r) for r in silent_spans(heard, owners_df(spark), 1, 7).collect()]
+    minute = "1970-01-01 00:0{}".format
+    assert sorted(r for r in got if r[0] < "c") == [
+        ("a.test", minute(1), minute(1), 1), ("a.test", minute(4), minute(5), 2), ("a.test", minute(7), minute(7), 1)]
+    assert sorted(r for r in got if r[0] > "c") == [(d, minute(1), minute(7), 7) for d in ("c.test", "d.test")]
+
+
 def totals(spark):
     rows = spark.createDataFrame([("a.test", 5), ("a.test", 1), ("c.test", 2), ("x.test", 9)],
                                  "domain string, traffic bigint")
