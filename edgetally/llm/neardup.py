@@ -4,7 +4,8 @@ ProbMinHash (Ertl 2020) lets every weighted shingle of a text arrive as a Poisso
 process whose rate is the shingle's weight; each arrival draws a register, and a
 register keeps its earliest arrival. Two texts agree in a register with the probability
 Jaccard similarity of their weighted shingles. Shingles whose next arrival is later than
-every register's are done, so nearly all are visited once.
+every register's are done, so nearly all are visited once. Every distinct shingle weighs 1
+here, however often a text repeats it, as the exact checks compare plain sets.
 
 Texts with equal words are folded first. Texts that share a band are compared with the
 head of their bucket; what agrees is joined into classes. This is repeated with other heads
@@ -81,16 +82,15 @@ def with_bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in textbytes.slices(batches):
             words, firsts = textbytes.words_of(batch.column("text"))
             prints = np.zeros((2, batch.num_rows), dtype=np.uint64)
-            found, times = [], []
+            found = []
             for i in range(batch.num_rows):
                 own = words[firsts[i]:firsts[i + 1]]
                 place = textbytes.mix(np.arange(1, len(own) + 1, dtype=np.uint64))
                 prints[0, i] = (own * (place | np.uint64(1))).sum(dtype=np.uint64)
                 prints[1, i] = textbytes.mix(own ^ place).sum(dtype=np.uint64) + np.uint64(len(own))
-                elements, counts = np.unique(shingles(own), return_counts=True)
-                found.append(elements)
-                times.append(counts)
-            holders = signatures(np.concatenate(found), np.concatenate(times).astype(np.float64),
+                found.append(np.unique(shingles(own)))
+            elements = np.concatenate(found)
+            holders = signatures(elements, np.ones(len(elements)),
                                  np.repeat(np.arange(batch.num_rows), [len(x) for x in found]), batch.num_rows, bands * rows)
             hashes = band_hashes(holders, bands)
             yield pa.RecordBatch.from_arrays([

@@ -40,6 +40,15 @@ def test_classes_match_brute_force(spark, documents):
     assert {r.doc_id for r in kept.collect()} == set(brute_classes(texts).values())
 
 
+def test_repeated_lines_do_not_hide_copies(spark, documents):
+    texts = []
+    for i in range(8):
+        body, line = (" ".join(f"{x}{i}x{k}" for k in range(n)) for x, n in (("w", 300), ("line", 10)))
+        texts += [f"{body} {line}", f"{body} " + f"{line} " * 300]
+    got = {r.doc_id: r.class_id for r in neardup.near_duplicates(documents(texts)).collect()}
+    assert got == brute_classes(texts) == {i: i // 2 * 2 for i in range(16)}
+
+
 def test_chains_join_through_other_members(spark):
     n = 40
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(100, 99), (100, 101)], "a long, b long")
