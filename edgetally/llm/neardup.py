@@ -11,6 +11,10 @@ Texts with equal words are folded first. Texts that share a band are compared wi
 head of their bucket; what agrees is joined into classes. This is repeated with other heads
 and with buckets of texts that agree in several bands, for those outside the head's class.
 Every round compares each member once, so a large group costs a few comparisons per member.
+
+Heads miss copies that resemble each other but no head. So the texts of all buckets that still
+hold several classes are then compared with every text of another class, except where sizes
+and rare shingles show that a pair cannot be similar enough (as in PPJoin); none is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ BANDS = 25
 BAND_ROWS = 5
 #: Each round's buckets: texts that agree in a band and in those so many places further on.
 FINER = ((), (), (1,), (2,), (1, 2))
+#: Shingles are ranked by how often their slot occurs. Shared slots cost comparisons, not pairs.
+SLOT_BITS = 20
+#: Texts with the same rare shingle are compared in groups of about so many.
+GROUP = 500
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -124,6 +132,72 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
         compare, "a bigint, b bigint")
 
 
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, enough that similar texts have one in common.
+
+    ``texts`` has id, class_id and text. Returns id, class_id, size (distinct shingles), token,
+    place (rarer shingles of the text) and core: whether a text at least as large that is
+    similar must share a token up to here.
+    """
+    shift = np.uint64(64 - SLOT_BITS)
+
+    def count(batches):
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in textbytes.slices(batches):
+            words, firsts = textbytes.words_of(batch.column("text"))
+            for i in range(batch.num_rows):
+                total += 0 if firsts[i] == firsts[i + 1] else np.bincount(
+                    (np.unique(shingles(words[firsts[i]:firsts[i + 1]])) >> shift).astype(np.int64), minlength=len(total))
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    often = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    counts = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches):
+        often = shared.value
+        for batch in textbytes.slices(batches):
+            words, firsts = textbytes.words_of(batch.column("text"))
+            tokens, places, sizes, cores = [], [], [], []
+            for i in range(batch.num_rows):
+                own = np.unique(shingles(words[firsts[i]:firsts[i + 1]]))
+                n = len(own)
+                own = own[np.argsort(often[(own >> shift).astype(np.int64)], kind="stable")]
+                # The overlap with any similar text, and with one at least as large.
+                least, larger = (int(np.ceil(share * n - 1e-6)) for share in (threshold, 2 * threshold / (1 + threshold)))
+                tokens.append(own[:n - least + 1])
+                places.append(np.arange(len(tokens[-1])))
+                cores.append(places[-1] <= n - larger)
+                sizes.append(n)
+            rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in tokens])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id").take(pa.array(rows)), batch.column("class_id").take(pa.array(rows)),
+                pa.array(np.array(sizes, dtype=np.int64)[rows]), pa.array(np.concatenate(tokens).view(np.int64)),
+                pa.array(np.concatenate(places)), pa.array(np.concatenate(cores))],
+                names=["id", "class_id", "size", "token", "place", "core"])
+
+    return texts.mapInArrow(pick, "id bigint, class_id bigint, size bigint, token bigint, place bigint, core boolean")
+
+
+def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of different classes that may be similar, by what their rare shingles allow."""
+    rare = rare_shingles(texts, threshold).checkpoint()
+    split = (rare.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("x"), F.max("class_id").alias("y"),
+                                       F.max("core").alias("core"))
+             .where("x != y and core").select("token", F.ceil(F.col("n") / GROUP).cast("int").alias("parts")))
+    rare = rare.join(split, "token")
+    large = rare.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).alias("l")
+    small = rare.where("core").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("s")
+    # What both have from their first common shingle on bounds the overlap.
+    return (large.join(small, F.expr(f"""
+        l.token = s.token and l.part = s.part and l.class_id != s.class_id
+        and (l.size > s.size or l.size = s.size and l.id > s.id)
+        and least(l.size - l.place, s.size - s.place) >= {threshold / (1 + threshold)!r} * (l.size + s.size) - 1e-6"""))
+        .select(F.greatest("l.id", "s.id").alias("a"), F.least("l.id", "s.id").alias("b")).distinct())
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: id, class_id.
 
@@ -174,9 +248,13 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
     crowded = buckets.join(shared, F.col("keys")[0] == F.col("key")).select("fold", "keys").checkpoint()
     classes = folds.select(F.col("fold").alias("id"), F.col("fold").alias("class_id")).limit(0)
     tested = links = None
+
+    def labelled_by(turn: int) -> DataFrame:
+        return (crowded.join(classes, F.col("fold") == F.col("id"), "left")
+                .select(F.col("keys")[turn].alias("bucket"), "fold", F.coalesce("class_id", "fold").alias("class_id")))
+
     for turn in range(len(FINER)):
-        labelled = (crowded.join(classes, F.col("fold") == F.col("id"), "left")
-                    .select(F.col("keys")[turn].alias("bucket"), "fold", F.coalesce("class_id", "fold").alias("class_id")))
+        labelled = labelled_by(turn)
         # Another member heads each bucket in every round; the first round takes the smallest id.
         rank = F.xxhash64("fold", F.lit(turn)) if turn else F.lit(0)
         heads = (labelled.groupBy("bucket").agg(F.min(F.struct(rank.alias("r"), "fold", "class_id")).alias("h"))
@@ -192,6 +270,15 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
             links = found if links is None else links.union(found)
             classes = connected(links)
 
+    labelled = labelled_by(0)
+    mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x != y")
+    unsettled = labelled.join(mixed, "bucket", "left_semi").select(F.col("fold").alias("id"), "class_id").distinct()
+    rest = docs.join(unsettled, F.col("doc_id") == F.col("id")).select("id", "class_id", "text").checkpoint()
+    pairs = possible_pairs(rest, threshold).join(tested, ["a", "b"], "left_anti").checkpoint()
+    found = similar_pairs(pairs, docs, threshold).checkpoint()
+    if not found.isEmpty():
+        classes = connected(found if links is None else links.union(found))
+
     named = (members.join(classes, F.col("fold") == F.col("id"), "left")
              .select("doc_id", F.coalesce("class_id", "fold").alias("class_id")))
     return named.union(docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long")))

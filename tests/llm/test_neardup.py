@@ -49,6 +49,20 @@ def test_repeated_lines_do_not_hide_copies(spark, documents):
     assert got == brute_classes(texts) == {i: i // 2 * 2 for i in range(16)}
 
 
+def test_pairs_in_a_crowd_of_half_alike_texts(spark, documents):
+    # 176 shingles of one template and 29 of their own: 0.75 alike. Every tenth text has a copy at 0.8.
+    template = " ".join(f"t{k}" for k in range(180))
+    texts = []
+    for i in range(600):
+        own = [f"own{i}x{k}" for k in range(29)]
+        texts.append(" ".join([template, *own]))
+        if i % 10 == 0:
+            texts.append(" ".join([template, *own[:7], *(f"new{i}x{k}" for k in range(22))]))
+    expected = brute_classes(texts)
+    assert sum(i != c for i, c in expected.items()) == 60
+    assert {r.doc_id: r.class_id for r in neardup.near_duplicates(documents(texts)).collect()} == expected
+
+
 def test_chains_join_through_other_members(spark):
     n = 40
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(100, 99), (100, 101)], "a long, b long")
