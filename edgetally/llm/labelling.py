@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 24 << 20
+#: Texts that take up more than one part in so many of the sample's bytes come last.
+LARGEST_SHARE = 16
 
 
 class Sample(NamedTuple):
@@ -28,6 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learns: Colu
     """Whole texts and 0/1 labels of at most ``rows`` documents of each label, ``size`` bytes in all.
 
     The documents whose ids hash lowest are taken, so the sample is the same on every run.
+    Texts over a sixteenth of ``size`` get the room that the others leave, the shortest first.
     Null labels and texts are skipped. A doc_id with several labels takes the largest, and
     of several texts the first in sort order.
     """
@@ -38,7 +41,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learns: Colu
               .union(known.where("_label = 0").orderBy(*turn).limit(rows)))
     found = (docs.where("text is not null").join(F.broadcast(picked), "doc_id")
              .groupBy("doc_id", "_label").agg(F.min("text").alias("text")))
-    running = F.sum(F.octet_length("text")).over(Window.orderBy(*turn))
+    length = F.octet_length("text")
+    running = F.sum(length).over(Window.orderBy(F.when(length > size // LARGEST_SHARE, length).otherwise(0), *turn))
     sample = found.withColumn("_size", running).where(F.col("_size") <= size).orderBy("doc_id").collect()
     return Sample([r["text"] for r in sample], [r["_label"] for r in sample],
                   counts.get(1, 0) / max(1, sum(counts.values())))

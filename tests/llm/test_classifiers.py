@@ -49,6 +49,14 @@ def test_sample_is_bounded_and_leaves_out_the_held_out_fold(spark, documents):
     assert sum(len(t) for t in labelled_sample(docs, labels, "quality", learns, size=100).texts) <= 100
 
 
+def test_a_long_text_costs_no_other_text_its_place(spark, documents):
+    labels = documents(["x"] * 40).select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    first = labels.orderBy(F.xxhash64("doc_id")).first().doc_id
+    docs = documents(["long " * 1000 if i == first else f"text {i}" for i in range(40)])
+    assert len(labelled_sample(docs, labels, "quality", F.lit(True), size=4000).texts) == 39
+    assert len(labelled_sample(docs, labels, "quality", F.lit(True), size=6000).texts) == 40
+
+
 def test_low_quality_documents_are_dropped(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     kept = quality.keep_good(docs, labels)
