@@ -159,7 +159,7 @@ def prove_documents(docs: DataFrame, found_text: Column | None = None, with_witn
     text = F.col("text")
     leaves = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"),
                          leaf_node(text).alias("node"),
-                         leaf_node(text if found_text is None else found_text).alias("found"))
+                         leaf_node(text if found_text is None else found_text).alias("found")).checkpoint()
     stages = climb(number_rows(leaves, ["tree"], ["doc_id", "node"], "place"))
     subroots = stages[-1].select(F.lit("").alias("all"), F.col("tree").alias("below"), "node")
     languages = number_rows(subroots, ["all"], ["below"], "place").withColumnRenamed("all", "tree").checkpoint()

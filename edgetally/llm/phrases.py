@@ -14,6 +14,7 @@ needlessly or early, but each for exactly one circle, so no count is wrong and n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,23 @@ def _windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield textbytes.LOWER[data], offsets
 
 
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd factor and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.full(size, f % 2 ** 64, dtype=np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 2 ** 64)))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, from running sums over all bytes: wherever a word lies, its hash is the same."""
+    power, inverse = _powers(1 << max(22, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(textbytes.BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
+    return textbytes.mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 class Words:
     """The words of some texts, with hashes of all phrases that start at each."""
 
@@ -63,13 +81,13 @@ class Words:
         self.row = np.searchsorted(offsets, self.starts, "right") - 1
         piece = np.cumsum(BREAKS[data], dtype=np.int32)[self.starts]
         joined = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
-        word = textbytes.mix(textbytes.word_hashes(data, self.starts, self.ends) ^ salts[self.row])
+        word = textbytes.mix(hash_words(data, self.starts, self.ends) ^ salts[self.row])
         #: By length: the hash of the phrase from each word on, and whether it stays within a piece.
         self.phrases, self.whole = {1: word}, {1: np.ones(len(word), dtype=bool)}
         for size in range(2, LONGEST + 1):
             n = max(0, len(word) - size + 1)
             self.phrases[size] = textbytes.mix(
-                self.phrases[size - 1][:n] * np.uint64(0x9E3779B97F4A7C15) + word[size - 1:])
+                self.phrases[size - 1][:n] * np.uint64(FACTOR) + word[size - 1:])
             self.whole[size] = self.whole[size - 1][:n] & joined[size - 2:]
 
 
