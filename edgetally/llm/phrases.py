@@ -29,8 +29,9 @@ LONGEST = 4
 SHARDS = 3
 SLOT_BITS = 24
 NEVER = 255
-#: Counts that a task holds before it passes them on.
-HELD = 2_000_000
+#: Text that a task looks at in one go, and counts that it holds before it passes them on.
+SLICE_BYTES = 1 << 20
+HELD = 1_000_000
 
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -44,10 +45,10 @@ def _windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Lower-cased bytes and text offsets; a very long text comes in several parts, cut at breaks."""
     data, offsets = textbytes.flat_bytes(batch.column("text"))
     start = 0
-    if batch.num_rows == 1 and len(data) > 2 * textbytes.SLICE_BYTES:
+    if batch.num_rows == 1 and len(data) > 2 * SLICE_BYTES:
         breaks = np.flatnonzero(BREAKS[data])
         while start < len(data):
-            at = np.searchsorted(breaks, start + textbytes.SLICE_BYTES)
+            at = np.searchsorted(breaks, start + SLICE_BYTES)
             stop = int(breaks[at]) + 1 if at < len(breaks) else len(data)
             yield textbytes.LOWER[data[start:stop]], np.array([0, stop - start])
             start = stop
@@ -66,7 +67,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each word, from running sums over all bytes: wherever a word lies, its hash is the same."""
-    power, inverse = _powers(1 << max(22, len(data).bit_length()))
+    power, inverse = _powers(1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(textbytes.BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
     return textbytes.mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -127,7 +128,7 @@ def count_step(texts: DataFrame, step: int, shards: int, reached) -> DataFrame:
 
     def count(batches):
         table, held, size_held = reached.value, [], 0
-        for batch in textbytes.slices(batches):
+        for batch in textbytes.slices(batches, limit=SLICE_BYTES):
             salts = batch.column("salt").to_numpy(zero_copy_only=False).view(np.uint64)
             for data, offsets in _windows(batch):
                 words = Words(data, offsets, salts)
@@ -207,7 +208,7 @@ def spell(texts: DataFrame, phrases: DataFrame, folder: str, shards: int = SHARD
 
         def find(batches, wanted=wanted):
             table, seen = np.unpackbits(wanted.value).astype(bool), np.empty(0, dtype=np.uint64)
-            for batch in textbytes.slices(batches):
+            for batch in textbytes.slices(batches, limit=SLICE_BYTES):
                 salts = batch.column("salt").to_numpy(zero_copy_only=False).view(np.uint64)
                 for data, offsets in _windows(batch):
                     words, raw = Words(data, offsets, salts), data.tobytes()

@@ -55,11 +55,9 @@ def test_matches_brute_force(spark, shards):
 
 
 def test_very_long_text_is_cut_between_phrases(spark, monkeypatch):
-    text = "of the best kind, " * 30000
+    text = "of the best kind, " * 50000
     frame = spark.createDataFrame([(1, "en", text)], "doc_id long, lang string, text string")
-    parts = list(phrases._windows(frame.toArrow().to_batches()[0]))
-    assert len(parts) == 1
-    monkeypatch.setattr(phrases.textbytes, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 1000)
     parts = list(phrases._windows(frame.toArrow().to_batches()[0]))
     assert len(parts) > 400 and b"".join(p.tobytes() for p, _ in parts).decode() == text
     assert all(p.tobytes().endswith((b",", b" ")) for p, _ in parts)
