@@ -25,6 +25,20 @@ def parse_int(col: Column | str) -> Column:
     return _parse(col, "int")
 
 
+def whole_sum(col: str) -> Column:
+    """The sum of a 64-bit column; null if it passes 64 bits or adds up anything null.
+
+    Sums of such sums are right too: what had no value gives none.
+    """
+    return F.when(F.count(col) == F.count(F.lit(1)), F.try_sum(col))
+
+
+def int32_to_bytes(col: Column | str) -> Column:
+    """A 32-bit integer as four big-endian bytes, in two's complement."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unhex(F.lpad(F.hex(F.pmod(c.cast("bigint"), F.lit(2 ** 32))), 8, "0"))
+
+
 def int32_big_endian(col: Column | str) -> Column:
     """Four big-endian bytes as a signed 32-bit integer; null for other lengths.
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions import parse_long, split_all, strict_timestamp
+from edgetally.functions import day_label, parse_long, split_all, strict_timestamp
+from edgetally.sources.archive import append_once
 
 # Field positions of a log line, counting from 0.
-COUNTRY, LEVEL, TIME, IP, DOMAIN, TRAFFIC = 1, 2, 3, 4, 5, 6
+APP, COUNTRY, LEVEL, TIME, IP, DOMAIN, TRAFFIC = range(7)
 MIN_FIELDS = 7
 
 RECORD_KEYS = ["topic_partition", "log_offset"]
@@ -32,7 +33,7 @@ def _is_m(level: Column) -> Column:
 def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add parsed fields and the classification of each line.
 
-    Added columns: ``has_fields`` (at least 7 fields), ``country``, ``level``, ``event_ts``, ``ip``, ``domain``, ``traffic``,
+    Added columns: ``has_fields`` (at least 7 fields), ``app``, ``country``, ``level``, ``event_ts``, ``ip``, ``domain``, ``traffic``,
     ``valid`` (level M, real time other than the epoch, 64-bit traffic) and
     ``reject_reason`` (``fields``, ``time`` or ``traffic``; null when the line
     parses). Traffic is only examined on M lines.
@@ -44,6 +45,7 @@ def annotate(lines: DataFrame, value: str = "value") -> DataFrame:
     parts = F.col("_parts")
     fields = F.struct(
         F.coalesce(F.size(parts) >= MIN_FIELDS, F.lit(False)).alias("has_fields"),
+        F.get(parts, APP).alias("app"),
         F.get(parts, COUNTRY).alias("country"),
         F.get(parts, LEVEL).alias("level"),
         strict_timestamp(F.get(parts, TIME)).alias("event_ts"),
@@ -122,3 +124,26 @@ def staged_valid_rows(spark, folder: str, keep: list[str] | None = None) -> Data
 def staged_rejects(spark, folder: str) -> DataFrame:
     staged = spark.read.schema(STAGED_SCHEMA).parquet(folder)
     return staged.where(F.col("outcome") == "reject").select(*RECORD_KEYS, "value", "reason")
+
+
+ARCHIVE_FIELDS = ["app", "country", "level", "ip", "domain", "traffic"]
+ARCHIVE_SCHEMA = ("day string, topic_partition int, log_offset bigint, broker_ts timestamp, event_ts timestamp, "
+                  "app string, country string, level string, ip string, domain string, traffic bigint")
+
+
+def archive_log(lines: DataFrame, archive: str, quarantine: str) -> None:
+    """Add a batch of raw records to the typed archive, in folders by event day.
+
+    Records that can't be parsed go to the quarantine with their reason, in folders by the day
+    of their arrival. Both hold each record once, whichever batches its copies come in.
+    """
+    parsed = annotate(lines.select(*RECORD_KEYS, "broker_ts", "value")).persist()
+    try:
+        good = parsed.where("reject_reason is null")
+        append_once(good.select(day_label("event_ts").alias("day"), *RECORD_KEYS, "broker_ts", "event_ts",
+                                *ARCHIVE_FIELDS), archive, "day", RECORD_KEYS)
+        bad = parsed.where("reject_reason is not null")
+        append_once(bad.select(day_label("broker_ts").alias("arrival_day"), *RECORD_KEYS, "value",
+                               F.col("reject_reason").alias("reason")), quarantine, "arrival_day", RECORD_KEYS)
+    finally:
+        parsed.unpersist()

@@ -6,12 +6,15 @@ cell may hold several versions and the latest ``cell_ts`` is current.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgetally.functions import parse_int
 from edgetally.session import ensure_checkpoint_dir
 
 PROFILE_FAMILY = "o"
@@ -48,12 +51,14 @@ def overlay(current: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def scan_family(cells: DataFrame, family: str = PROFILE_FAMILY,
-                fields: list[str] | None = None) -> DataFrame:
-    """Typed rows of one family: ``id`` and one text column per field.
+                fields: list[str] | None = None,
+                decoders: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Typed rows of one family: ``id`` and one column per field.
 
     One aggregate per row key takes each field's latest version; a missing
     or empty current value gives null, and row keys with no value are left
-    out. The family filter reaches the parquet scan.
+    out. The family filter reaches the parquet scan. Values are UTF-8 text, except
+    those of fields that ``decoders`` names, which read the stored bytes their own way.
     """
     fields = fields or PROFILE_FIELDS
     wanted = cells.where((F.col("family") == family) & F.col("qualifier").isin(*fields))
@@ -61,10 +66,22 @@ def scan_family(cells: DataFrame, family: str = PROFILE_FAMILY,
     for q in fields:
         mine = F.col("qualifier") == q
         latest = F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("cell_ts")))
-        aggs.append(F.when(F.length(latest) > 0, F.decode(latest, "UTF-8")).alias(q))
+        aggs.append(F.when(F.length(latest) > 0, latest).alias(q))
     typed = wanted.groupBy("row_key").agg(*aggs)
     any_value = F.coalesce(*[F.col(q) for q in fields]).isNotNull()
-    return typed.where(any_value).select(F.decode("row_key", "UTF-8").alias("id"), *fields)
+    text = lambda value: F.decode(value, "UTF-8")
+    return typed.where(any_value).select(text("row_key").alias("id"), *[
+        (decoders or {}).get(q, text)(F.col(q)).alias(q) for q in fields])
+
+
+def text_ages(cells: DataFrame) -> DataFrame:
+    """The current, non-empty ages of the profile family, as stored, and as an integer ``age``.
+
+    ``age`` is null where the value is no 32-bit integer in UTF-8 text.
+    """
+    stored = cells.where((F.col("family") == PROFILE_FAMILY) & (F.col("qualifier") == "age"))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    return current_cells(stored).where(F.length("value") > 0).withColumn("age", parse_int(text))
 
 
 HISTORY_ORDER = CELL_KEY + ["cell_ts", "value"]

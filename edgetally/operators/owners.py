@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions import day_label, minute_label, minute_start
+from edgetally.functions import day_label, minute_label, minute_start, whole_sum
 from edgetally.operators.joins import outer_join_marked, require_small
 
 NO_OWNER = "-"
@@ -62,10 +62,10 @@ def owner_traffic(rows: DataFrame, owners: DataFrame, period: str = "minute") ->
     resolved = resolve_owners(owners)
     keyed = rows.select(bucket.alias("_bucket"), domain_key("domain").alias("domain_key"), "traffic")
     summed = (keyed.groupBy("_bucket", "domain_key")
-              .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
+              .agg(whole_sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
     joined = summed.join(resolved, "domain_key", "left")
     out = (joined.groupBy("_bucket", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
-           .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines")))
+           .agg(whole_sum("traffic").alias("traffic"), F.sum("lines").alias("lines")))
     cols = [label("_bucket").alias(name), "user_id", "traffic"]
     if period == "day":
         cols.append("lines")
@@ -83,11 +83,11 @@ def owner_monthly_invoice(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """
     per_domain = (rows.groupBy(F.date_trunc("month", "event_ts").alias("_month"),
                                domain_key("domain").alias("domain_key"))
-                  .agg(F.sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
+                  .agg(whole_sum("traffic").alias("traffic"), F.count(F.lit(1)).alias("lines")))
     resolved = resolve_owners(owners)
     joined = per_domain.join(resolved, "domain_key", "left")
     out = (joined.groupBy("_month", F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
-           .agg(F.sum("traffic").alias("traffic"), F.sum("lines").alias("lines"),
+           .agg(whole_sum("traffic").alias("traffic"), F.sum("lines").alias("lines"),
                 F.count("domain_key").alias("domains")))
     return out.select(F.date_format("_month", "yyyy-MM").alias("month"), "user_id",
                       "traffic", "lines", "domains")
@@ -136,7 +136,7 @@ def silent_spans(heard: DataFrame, owners: DataFrame, first_minute: int, last_mi
 
 def domain_totals(rows: DataFrame) -> DataFrame:
     """Traffic per exact domain text."""
-    return rows.groupBy("domain").agg(F.sum("traffic").alias("traffic"))
+    return rows.groupBy("domain").agg(whole_sum("traffic").alias("traffic"))
 
 
 def join_totals_with_owners(totals: DataFrame, owners: DataFrame, how: str) -> DataFrame:

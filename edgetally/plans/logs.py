@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from edgetally.functions import hour_label, minute_label
 from edgetally.operators.accesslog import (
-    LOG_ROW, dedup_records, log_rejects, stage_log, staged_valid_rows, valid_log_rows,
+    ARCHIVE_SCHEMA, LOG_ROW, archive_log, dedup_records, log_rejects, stage_log, staged_valid_rows, valid_log_rows,
 )
 from edgetally.operators.extensions import window_apply
 from edgetally.operators.lateness import ARRIVAL_ORDER, mark_late
 from edgetally.operators.ranking import first_n, top_n_per_group
+from edgetally.operators.sessions import viewer_sessions as sessions_of
 from edgetally.operators.traffic import (
     distinct_ips_per_hour, error_rate_per_minute, hourly_daily_rollup,
-    traffic_per_minute, traffic_quantiles_per_hour,
+    traffic_per_minute, traffic_quantiles_per_hour, traffic_surges,
 )
 from edgetally.session import shared_dir, use_utc
 from edgetally.sources.documents import DocumentIndex, to_documents
@@ -201,3 +202,23 @@ def late_share_per_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (marked.groupBy("domain")
             .agg(F.count(F.lit(1)).alias("valid_lines"), F.count_if("late").alias("late_lines"))
             .withColumn("late_share", F.col("late_lines") / F.col("valid_lines")))
+
+
+def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of client addresses to domains, parted by more than 30 minutes of silence,
+    each topic record counted once."""
+    return sessions_of(dedup_records(valid_log_rows(_lines(spark, tables_dir), extra=["ip"])))
+
+
+def domain_traffic_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes in which a domain served over three times its mean of the hour before, to
+    catch flash crowds, attacks and faulty counters."""
+    return traffic_surges(domain_traffic_per_minute_dedup(spark, tables_dir))
+
+
+def access_log_archive(spark: SparkSession, tables_dir: str, archive: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Archive the whole log by event day, each record once, and read the archive back."""
+    archive = archive or shared_dir(spark, "log-archive")
+    archive_log(_lines(spark, tables_dir), archive, quarantine or shared_dir(spark, "log-quarantine"))
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(*[c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")])

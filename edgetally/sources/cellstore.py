@@ -8,6 +8,8 @@ take the same cells through ``foreachPartition`` puts.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +27,25 @@ class CellStore:
         """Append one new version per written cell (``row_key, family,
         qualifier, value``; one row per cell), stamped later than every stored
         version, also those dated in the future."""
-        newest = None
+        stamp = F.timestamp_micros(F.lit(self._next_time()))
+        cells.select(*CELL_KEY, stamp.alias("cell_ts"), "value").select(*CELL_COLUMNS).write.mode("append").parquet(self.path)
+
+    def _next_time(self) -> int:
+        """A time, in microseconds, after that of every version. It is noted beside the cells,
+        so only the first put looks through the versions that others have stored."""
+        noted, newest = f"{self.path}/_clock", None
         try:
-            newest = self.cells().agg(F.max("cell_ts")).first()[0]
+            newest = self.spark.read.parquet(noted).agg(F.max("micros")).first()[0]
         except AnalysisException:
-            pass  # nothing stored yet
-        later = F.lit(newest).cast("timestamp") + F.expr("interval 1 microsecond")
-        stamped = cells.select(*CELL_KEY, F.greatest(F.current_timestamp(), later).alias("cell_ts"), "value")
-        stamped.select(*CELL_COLUMNS).write.mode("append").parquet(self.path)
+            pass  # no put so far
+        if newest is None:
+            try:
+                newest = self.cells().agg(F.unix_micros(F.max("cell_ts"))).first()[0]
+            except AnalysisException:
+                pass  # nothing stored yet
+        now = max(time.time_ns() // 1000, (newest or 0) + 1)
+        self.spark.createDataFrame([(now,)], "micros bigint").coalesce(1).write.mode("overwrite").parquet(noted)
+        return now
 
     def cells(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from edgetally.functions import whole_sum
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -126,7 +128,7 @@ class BatchLogTable:
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         rest = [c for c in cols if c not in self.key]
-        totals = rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in rest])
+        totals = rows.groupBy(*self.key).agg(*[whole_sum(c).alias(c) for c in rest])
         return totals.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def _snapshot_upto(self) -> int | None:

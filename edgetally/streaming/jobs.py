@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.functions import minute_label
+from edgetally.functions import minute_label, whole_sum
 from edgetally.operators.accesslog import log_rejects, valid_log_rows
 from edgetally.operators.owners import NO_OWNER, domain_key, resolve_owners
 from edgetally.operators.joins import require_small
@@ -50,7 +50,7 @@ def windowed_domain_traffic(records: DataFrame, key: Column | None = None,
     rows = valid_log_rows(records).withWatermark("event_ts", allowed_disorder)
     group = key if key is not None else F.col("domain")
     return (rows.groupBy(F.window("event_ts", "60 seconds"), group)
-            .agg(F.sum("traffic").alias("traffic")))
+            .agg(whole_sum("traffic").alias("traffic")))
 
 
 def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_path: str,
@@ -93,7 +93,7 @@ def start_owner_traffic_stream(records: DataFrame, owners: DataFrame, out_path:
     joined = rows.withColumn("domain_key", domain_key("domain")).join(resolved, "domain_key", "left")
     agg = (joined.groupBy(F.window("event_ts", "60 seconds"),
                           F.coalesce("user_id", F.lit(NO_OWNER)).alias("user_id"))
-           .agg(F.sum("traffic").alias("traffic"))
+           .agg(whole_sum("traffic").alias("traffic"))
            .select(minute_label("window.start").alias("time"), "user_id", "traffic"))
     return _start(_trigger(agg.writeStream.outputMode("append").format("parquet")
                            .option("path", out_path).option("checkpointLocation", checkpoint),

@@ -21,6 +21,9 @@ JOBS = {
     "group_top_n": logs.busiest_minutes_per_domain,
     "top_domains_per_minute": logs.top_domains_per_minute,
     "event_time_window_apply": logs.event_time_window_apply,
+    "viewer_sessions": logs.viewer_sessions,
+    "domain_traffic_surges": logs.domain_traffic_surges,
+    "access_log_archive": logs.access_log_archive,
     "country_traffic_per_hour": logs.country_traffic_per_hour,
     "late_share_per_domain": logs.late_share_per_domain,
     "domain_owner_map": owners.domain_owner_map,
