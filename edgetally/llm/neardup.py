@@ -36,6 +36,8 @@ BAND_ROWS = 5
 FINER = ((), (), (1,), (2,), (1, 2))
 #: Shingles are ranked by how often their slot occurs. Shared slots cost comparisons, not pairs.
 SLOT_BITS = 20
+#: Documents that are to be compared are told to all tasks by so many slots at most (64 MB).
+WANTED_SLOTS = 1 << 22
 #: Texts with the same rare shingle are compared in groups of about so many.
 GROUP = 500
 
@@ -110,6 +112,16 @@ def with_bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         sign, "doc_id bigint, print_a bigint, print_b bigint, bands array<bigint>")
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose doc_id is among ``ids`` (one column), and perhaps a few others.
+
+    Ids are looked up by their slot in a table of bounded size before anything is shuffled.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(WANTED_SLOTS))
+    wanted = ids.select(slot(F.col(ids.columns[0])).alias("_slot")).distinct()
+    return texts.join(F.broadcast(wanted), slot(F.col("doc_id")) == F.col("_slot"), "left_semi")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Keep the pairs (a, b) whose sets of shingles have Jaccard similarity ``threshold`` or more."""
 
@@ -124,8 +136,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
                     keep[i] = both >= threshold * (len(a) + len(b) - both) - 1e-9
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = texts.join(wanted, "doc_id", "left_semi")
+    texts = texts_of(texts, pairs.select(F.explode(F.array("a", "b"))))
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -264,6 +275,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        if pairs.isEmpty():
+            continue
         tested = pairs if tested is None else tested.union(pairs)
         found = similar_pairs(pairs, docs, threshold).checkpoint()
         if not found.isEmpty():
@@ -273,11 +286,14 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
     labelled = labelled_by(0)
     mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x != y")
     unsettled = labelled.join(mixed, "bucket", "left_semi").select(F.col("fold").alias("id"), "class_id").distinct()
-    rest = docs.join(unsettled, F.col("doc_id") == F.col("id")).select("id", "class_id", "text").checkpoint()
-    pairs = possible_pairs(rest, threshold).join(tested, ["a", "b"], "left_anti").checkpoint()
-    found = similar_pairs(pairs, docs, threshold).checkpoint()
-    if not found.isEmpty():
-        classes = connected(found if links is None else links.union(found))
+    unsettled = unsettled.checkpoint()
+    if not unsettled.isEmpty():
+        rest = (texts_of(docs, unsettled.select("id")).join(unsettled, F.col("doc_id") == F.col("id"))
+                .select("id", "class_id", "text").checkpoint())
+        pairs = possible_pairs(rest, threshold).join(tested, ["a", "b"], "left_anti").checkpoint()
+        found = similar_pairs(pairs, docs, threshold).checkpoint()
+        if not found.isEmpty():
+            classes = connected(found if links is None else links.union(found))
 
     named = (members.join(classes, F.col("fold") == F.col("id"), "left")
              .select("doc_id", F.coalesce("class_id", "fold").alias("class_id")))
