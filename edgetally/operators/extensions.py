@@ -1,7 +1,7 @@
 """User-function extension points for logic column expressions cannot state.
 
 * ``window_apply``: a function sees a key, its event-time window and the
-  window's rows (grouped pandas), with optional splitting of hot groups.
+  window's rows (grouped pandas).
 * ``map_partitions_with``: one resource opened per data partition and always
   closed, around an Arrow-batched function.
 * ``filter_by_side_file``: a file shipped to every task and read once there.
@@ -36,36 +36,23 @@ def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[p
 
 
 def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
-                 split: int = 1, split_on: list[str] | None = None,
-                 combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """Run a user function over whole (key, event-time window) groups.
 
     ``fn`` receives a pandas frame holding one or more complete windows --
-    every row of each, with the ``key`` column, ``window_start`` and, when
-    splitting, ``_slice``; times are microseconds since 1970 -- and returns a frame matching ``schema``. Write it
+    every row of each, with the ``key`` column and ``window_start``; times are
+    microseconds since 1970 -- and returns a frame matching ``schema``. Write it
     with ``frame.groupby([...])`` to stay vectorized, or wrap a function of
     one window with ``per_window``.
 
     The rows are hash-partitioned on (key, window) and sorted within each
     partition, then streamed through Arrow batches; a window reaches ``fn``
     only once its last row has passed, so a task holds one open window plus
-    one batch.
-
-    A window is held whole in one task. For skewed keys set ``split`` > 1:
-    each window is cut into ``split`` slices by a hash of ``split_on``, ``fn``
-    runs per slice and ``combine`` (a DataFrame step) merges the slices. Use
-    this only for functions whose results merge, such as sums or minima.
+    one batch. Where windows are too large for that, use ``windowfunctions``.
     """
     start = F.timestamp_seconds(F.floor(F.unix_seconds(ts_col) / window_s) * window_s)
     df = rows.withColumn("window_start", start)
     group = [key, "window_start"]
-    if split > 1:
-        if combine is None:
-            raise ValueError("splitting a window needs a combine step")
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in (split_on or rows.columns)]), F.lit(split))
-        df = df.withColumn("_slice", salt)
-        group = group + ["_slice"]
     out_schema = (schema if isinstance(schema, T.StructType)
                   else rows.sparkSession.createDataFrame([], schema).schema)
 
@@ -98,15 +85,14 @@ def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
             yield fn(pd.concat(held, ignore_index=True))[out_schema.names]
 
     grouped = df.repartition(*group).sortWithinPartitions(*group)
-    out = map_frames(grouped, run, out_schema)
-    return combine(out) if split > 1 else out
+    return map_frames(grouped, run, out_schema)
 
 
 def per_window(fn: Callable[[object, object, pd.DataFrame], Iterable[tuple]],
                key: str, columns: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Adapt ``fn(key_value, window_start, rows) -> tuples`` to ``window_apply``."""
     def frame_fn(frame: pd.DataFrame) -> pd.DataFrame:
-        group = [c for c in (key, "window_start", "_slice") if c in frame.columns]
+        group = [c for c in (key, "window_start")]
         out: list[tuple] = []
         for gkey, rows in frame.groupby(group, sort=False, dropna=False):
             out.extend(fn(gkey[0], gkey[1], rows))

@@ -13,7 +13,6 @@ from edgetally.functions import hour_label, minute_label
 from edgetally.operators.accesslog import (
     ARCHIVE_SCHEMA, LOG_ROW, archive_log, dedup_records, log_rejects, stage_log, staged_valid_rows, valid_log_rows,
 )
-from edgetally.operators.extensions import window_apply
 from edgetally.operators.lateness import ARRIVAL_ORDER, mark_late
 from edgetally.operators.ranking import first_n, top_n_per_group
 from edgetally.operators.sessions import viewer_sessions as sessions_of
@@ -21,6 +20,7 @@ from edgetally.operators.traffic import (
     distinct_ips_per_hour, error_rate_per_minute, hourly_daily_rollup,
     traffic_per_minute, traffic_quantiles_per_hour, traffic_surges,
 )
+from edgetally.operators.windowfunctions import WindowFunction, apply_to_windows
 from edgetally.session import shared_dir, use_utc
 from edgetally.sources.documents import DocumentIndex, to_documents
 from edgetally.sources.tables import read_table
@@ -136,36 +136,21 @@ def top_domains_per_minute(spark: SparkSession, tables_dir: str, n: int = 3) ->
     return top.select("time", "rank", "domain", "traffic")
 
 
-WINDOW_SLICES = 8
+def _first_and_sum(frame: pd.DataFrame, group: list[str]) -> pd.DataFrame:
+    """Of each window, the time of its first row and its traffic."""
+    rows = frame.rename(columns={"event_ts": "first_ts"})
+    return rows.groupby(group, sort=False).agg(first_ts=("first_ts", "min"), traffic=("traffic", "sum")).reset_index()
 
 
-def label_and_sum(frame: pd.DataFrame) -> pd.DataFrame:
-    """User window function: for each window in ``frame``, the time of its
-    first row and the sum of its traffic."""
-    keys = [c for c in ("domain", "window_start", "_slice") if c in frame.columns]
-    out = (frame.groupby(keys, sort=False)
-           .agg(first_ts=("event_ts", "first"), traffic=("traffic", "sum")).reset_index())
-    return out
-
-
-def _merge_slices(slices: DataFrame) -> DataFrame:
-    return (slices.groupBy("window_start", "domain")
-            .agg(minute_label(F.min("first_ts")).alias("time"), F.sum("traffic").alias("traffic"))
-            .select("time", "domain", "traffic"))
+LABEL_AND_SUM = WindowFunction(accumulate=_first_and_sum, merge=_first_and_sum, finish=lambda frame, group: frame,
+                               state="first_ts timestamp, traffic bigint", schema="first_ts timestamp, traffic bigint")
 
 
 def event_time_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute traffic through a user function that sees whole windows.
-
-    Each (domain, minute) is cut into slices by a hash of the record key, so
-    a domain carrying a large share of the log never lands in one task; the
-    slices' sums merge in a built-in aggregate.
-    """
-    rows = valid_log_rows(_lines(spark, tables_dir))
-    schema = "window_start timestamp, domain string, first_ts timestamp, traffic bigint"
-    return window_apply(rows, "domain", "event_ts", 60, label_and_sum, schema,
-                        split=WINDOW_SLICES, split_on=["topic_partition", "log_offset"],
-                        combine=_merge_slices)
+    """Per-minute traffic through a user function that every row of a window reaches."""
+    rows = valid_log_rows(_lines(spark, tables_dir)).select("domain", "event_ts", "traffic")
+    return apply_to_windows(rows, "domain", "event_ts", 60, LABEL_AND_SUM).select(
+        minute_label("first_ts").alias("time"), "domain", "traffic")
 
 
 def domain_traffic_documents(spark: SparkSession, tables_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from edgetally.operators.owners import NO_OWNER, domain_key, resolve_owners
 from edgetally.operators.joins import require_small
 from edgetally.operators.students import latest_students, parse_students
 from edgetally.operators.traffic import traffic_per_minute
+from edgetally.operators.windowfunctions import WindowFunction, apply_to_stream
 from edgetally.sources.documents import DocumentIndex, to_documents
 from edgetally.sources.relational import append_table
 from edgetally.sources.upserts import BatchLogTable
@@ -83,6 +85,30 @@ def start_domain_traffic_stream(records: DataFrame, index_path: str, rejects_pat
     return [traffic, rejects]
 
 
+def _peaks(frame: pd.DataFrame, group: list[str]) -> pd.DataFrame:
+    """Of each window: its traffic, its largest response, and when that was served first."""
+    rows = frame.rename(columns={"event_ts": "peak_ts"}).assign(peak=frame.get("peak", frame["traffic"]))
+    rows = rows.sort_values(["peak", "peak_ts"], ascending=[False, True], kind="stable")
+    return rows.groupby(group, sort=False).agg(
+        traffic=("traffic", "sum"), peak=("peak", "first"), peak_ts=("peak_ts", "first")).reset_index()
+
+
+PEAKS = WindowFunction(accumulate=_peaks, merge=_peaks, finish=lambda frame, group: frame,
+                       state="traffic bigint, peak bigint, peak_ts bigint",
+                       schema="traffic bigint, peak bigint, peak_ts bigint")
+
+
+def start_peak_stream(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
+                      partitions: int | None = None) -> StreamingQuery:
+    """Per domain and closed minute: traffic, the largest single response and when it was first
+    served, to tell one huge file from a crowd. A user function sees every row of a window."""
+    rows = valid_log_rows(records).select("domain", "event_ts", "traffic")
+    minutes = apply_to_stream(rows, "domain", "event_ts", 60, PEAKS)
+    return start_file_sink(minutes.select(minute_label("window_start").alias("time"), "domain", "traffic", "peak",
+                                          F.timestamp_micros("peak_ts").alias("peak_ts")),
+                           out_path, checkpoint, trigger=trigger, partitions=partitions)
+
+
 def start_owner_traffic_stream(records: DataFrame, owners: DataFrame, out_path: str,
                                checkpoint: str, trigger: dict | None = None,
                                partitions: int | None = None) -> StreamingQuery:
