@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from edgetally.functions import whole_sum
+from edgetally.operators.joins import require_small
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,6 +31,17 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+RANGES = "topic_partition int, first bigint, last bigint"
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets among topic records: topic_partition, first and last."""
+    offsets = records.select("topic_partition", "log_offset").distinct()
+    nth = F.row_number().over(Window.partitionBy("topic_partition").orderBy("log_offset"))
+    return (offsets.withColumn("run", F.col("log_offset") - nth).groupBy("topic_partition", "run")
+            .agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last")).drop("run"))
+
+
 class BatchLogTable:
     """Per-batch deltas with resolution on read."""
 
@@ -60,37 +72,38 @@ class BatchLogTable:
         place = self._place(self._name(batch_id, source))
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={place}")
 
-    def commit(self, df: DataFrame, batch_id: int, source: str | None = None) -> bool:
-        """Write a batch once: skipped (False) when its commit marker exists, else
-        written and then marked. A crash between the two leaves no marker, so the
-        rerun rewrites the same batch folder."""
+    def commit(self, df: DataFrame, batch_id: int, source: str | None = None,
+               records: DataFrame | None = None) -> bool:
+        """Add a batch once: skipped (False) when it is committed already.
+
+        The rows go to a folder of their own; they count from the moment that a marker names it.
+        The marker also says which ``records`` (topic_partition, log_offset) the batch has read,
+        so progress and data appear together. What a crash leaves without a marker is ignored.
+        """
         if self.is_committed(batch_id, source):
             return False
-        self.write(df, batch_id, source)
-        self.spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(
-            f"{self.path}/_commits/{self._name(batch_id, source)}")
+        name, place = self._name(batch_id, source), time.time_ns() // 1000
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/batch_id={place}")
+        ranges = self.spark.createDataFrame([], RANGES) if records is None else offset_ranges(records)
+        marker = self.spark.createDataFrame([(place, name.rsplit("-", 1)[0])], "place bigint, source string").join(
+            ranges, F.lit(True), "left")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/batch={name}")
         return True
 
     def is_committed(self, batch_id: int, source: str | None = None) -> bool:
         """Looks at this batch's marker only."""
-        return _read_or_none(self.spark, f"{self.path}/_commits/{self._name(batch_id, source)}") is not None
+        return _read_or_none(self.spark, f"{self.path}/_commits/batch={self._name(batch_id, source)}") is not None
 
-    def new_records(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Topic records that no other source has merged, by the last offset of each partition.
-
-        Call it before ``commit``: it also notes how far this batch reads.
-        """
-        own = self._name(batch_id, None)
-        source, path = own.rsplit("-", 1)[0], f"{self.path}/_offsets"
-        seen = _read_or_none(self.spark, path)
-        (records.groupBy("topic_partition").agg(F.max("log_offset").alias("upto"))
-         .withColumn("source", F.lit(source)).write.mode("overwrite").parquet(f"{path}/batch={own}"))
-        if seen is None:
+    def new_records(self, records: DataFrame) -> DataFrame:
+        """Topic records that no other source has committed; a source knows its own progress."""
+        marks = _read_or_none(self.spark, f"{self.path}/_commits")
+        if marks is None:
             return records
-        others = (seen.where(F.col("source") != source).groupBy(F.col("topic_partition").alias("_p"))
-                  .agg(F.max("upto").alias("_upto")))
-        return (records.join(others, F.col("topic_partition") == F.col("_p"), "left")
-                .where("_upto is null or log_offset > _upto").select(*records.columns))
+        source = self._name(0, None).rsplit("-", 1)[0]
+        others = marks.where((F.col("source") != source) & F.col("first").isNotNull()).select(
+            F.col("topic_partition").alias("_p"), "first", "last")
+        read = (F.col("topic_partition") == F.col("_p")) & F.col("log_offset").between(F.col("first"), F.col("last"))
+        return records.join(F.broadcast(require_small(others)), read, "left_anti")
 
     def _rows(self) -> DataFrame | None:
         """Snapshot rows (stamped with its batch id) plus newer batches."""
@@ -99,11 +112,17 @@ class BatchLogTable:
         if raw is None:
             return None
         upto = self._snapshot_upto()
+        if upto is not None:
+            raw = raw.where(F.col("batch_id") > upto)
+        marks = _read_or_none(self.spark, f"{self.path}/_commits")
+        if marks is not None:
+            places = marks.where(F.col("place") > (upto or 0)).select("place").distinct().collect()
+            raw = raw.where(F.col("batch_id").isin([r["place"] for r in places]))
         if upto is None:
             return raw.select(*cols, "batch_id")
         base = (self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
                 .withColumn("batch_id", F.lit(upto)))
-        return base.unionByName(raw.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
+        return base.unionByName(raw.select(*cols, "batch_id"))
 
     def read(self, order: str = "batch_id") -> DataFrame:
         """One row per key: the row with the largest ``order`` value.
@@ -141,10 +160,10 @@ class BatchLogTable:
         """Write the resolved content (``latest`` by ``order``, or ``sum``) as
         a snapshot up to the latest batch, so later reads merge only newer
         batches. Returns that batch id."""
-        raw = _read_or_none(self.spark, self.path)
-        if raw is None:
+        rows = self._rows()
+        if rows is None:
             return None
-        upto = raw.agg(F.max("batch_id")).first()[0]
+        upto = rows.agg(F.max("batch_id")).first()[0]
         if upto is None or upto == self._snapshot_upto():
             return upto
         content = self.read_sum() if resolve == "sum" else self.read(order)

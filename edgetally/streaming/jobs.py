@@ -153,7 +153,8 @@ def start_incremental_merge(records: DataFrame, table_path: str, checkpoint: str
     table = traffic_table(records.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(traffic_per_minute(valid_log_rows(table.new_records(batch, batch_id))), batch_id)
+        records = table.new_records(batch)
+        table.commit(traffic_per_minute(valid_log_rows(records)), batch_id, records=records)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(resolve="sum")
 

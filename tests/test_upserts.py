@@ -129,3 +129,31 @@ def test_written_cells_come_after_future_versions(spark, tmp_folder):
     spark.createDataFrame([(b"1", "o", "city", dt.datetime(2090, 1, 1), b"old")], schema).write.parquet(store.path)
     store.put(spark.createDataFrame([(b"1", "o", "city", b"new")], "row_key binary, family string, qualifier string, value binary"))
     assert [bytes(r.value) for r in store.current_view().collect()] == [b"new"]
+
+
+def test_progress_counts_only_with_its_data(spark, tmp_folder, monkeypatch):
+    # Made-up topic records: one partition, offset and amount each.
+    table = BatchLogTable(spark, f"{tmp_folder}/t", ["k"], "k string, v bigint")
+    topic = spark.createDataFrame([(0, n, 2 ** n) for n in range(6)], "topic_partition int, log_offset long, v long")
+    source = {"name": "old"}
+    monkeypatch.setattr(table, "_name", lambda batch, _: f"{source['name']}-{batch}")
+
+    def merge(batch, offsets):
+        records = table.new_records(topic.where(topic.log_offset.isin(list(offsets))))
+        return table.commit(records.selectExpr("'x' as k", "v"), batch, records=records)
+
+    total = lambda: sum(r.v for r in table.read_sum().collect())
+    merge(0, [0, 1, 4])
+    # The stream dies when its next batch is written, but not yet marked.
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("crash")))
+    try:
+        merge(1, [2])
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    monkeypatch.setattr(table, "_name", lambda batch, _: f"{source['name']}-{batch}")
+    assert total() == 1 + 2 + 16
+    source["name"] = "new"
+    assert merge(0, range(5)) and total() == 31
+    table.compact(resolve="sum")
+    assert not merge(0, range(5)) and merge(1, [5]) and total() == 63
