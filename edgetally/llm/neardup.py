@@ -38,6 +38,8 @@ FINER = ((), (), (1,), (2,), (1, 2))
 SLOT_BITS = 20
 #: Documents that are to be compared are told to all tasks by so many slots at most (64 MB).
 WANTED_SLOTS = 1 << 22
+#: Rows of ids that one task handles.
+TASK_ROWS = 200_000
 #: Texts with the same rare shingle are compared in groups of about so many.
 GROUP = 500
 
@@ -112,6 +114,15 @@ def with_bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         sign, "doc_id bigint, print_a bigint, print_b bigint, bands array<bigint>")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` in no more partitions than its rows need.
+
+    The rounds below shuffle small tables of ids many times; each partition costs files.
+    """
+    df = df.checkpoint()
+    return df.coalesce(df.count() // TASK_ROWS + 1)
+
+
 def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts whose doc_id is among ``ids`` (one column), and perhaps a few others.
 
@@ -226,7 +237,8 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         links = (large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
-            .select("x.a", "x.b").where("a > b").distinct().checkpoint())
+            .select("x.a", "x.b").where("a > b").distinct())
+        links = pinned(links)
         now = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
         if now == state:
             return links.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
@@ -256,7 +268,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
                .select("fold", F.array(*[F.xxhash64("band", "hash", *[other(s) for s in steps])
                                          for steps in FINER]).alias("keys")))
     shared = buckets.groupBy(F.col("keys")[0].alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = buckets.join(shared, F.col("keys")[0] == F.col("key")).select("fold", "keys").checkpoint()
+    crowded = buckets.join(shared, F.col("keys")[0] == F.col("key")).select("fold", "keys")
+    crowded = pinned(crowded)
     classes = folds.select(F.col("fold").alias("id"), F.col("fold").alias("class_id")).limit(0)
     tested = links = None
 
@@ -274,11 +287,11 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
                  .select(F.greatest("fold", "head").alias("a"), F.least("fold", "head").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = pinned(pairs)
         if pairs.isEmpty():
             continue
         tested = pairs if tested is None else tested.union(pairs)
-        found = similar_pairs(pairs, docs, threshold).checkpoint()
+        found = pinned(similar_pairs(pairs, docs, threshold))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = connected(links)
@@ -286,12 +299,12 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, bands: int =
     labelled = labelled_by(0)
     mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x != y")
     unsettled = labelled.join(mixed, "bucket", "left_semi").select(F.col("fold").alias("id"), "class_id").distinct()
-    unsettled = unsettled.checkpoint()
+    unsettled = pinned(unsettled)
     if not unsettled.isEmpty():
         rest = (texts_of(docs, unsettled.select("id")).join(unsettled, F.col("doc_id") == F.col("id"))
                 .select("id", "class_id", "text").checkpoint())
-        pairs = possible_pairs(rest, threshold).join(tested, ["a", "b"], "left_anti").checkpoint()
-        found = similar_pairs(pairs, docs, threshold).checkpoint()
+        pairs = pinned(possible_pairs(rest, threshold).join(tested, ["a", "b"], "left_anti"))
+        found = pinned(similar_pairs(pairs, docs, threshold))
         if not found.isEmpty():
             classes = connected(found if links is None else links.union(found))
 
