@@ -32,3 +32,10 @@ def test_split_tokens_udtf_equals_builtin(spark):
     lines.createOrReplaceTempView("made_up_lines")
     via_sql = spark.sql("SELECT line_id, position, token FROM made_up_lines, LATERAL split_tokens(line)")
     assert sorted(via_sql.collect()) == sorted(flat_tokens(lines).collect())
+
+
+def test_text_sink_run_twice_leaves_one_copy(spark, tables, tmp_folder):
+    from edgetally.plans.text import text_sink
+    once = sorted(r.line for r in text_sink(spark, tables, f"{tmp_folder}/once").collect())
+    twice = text_sink(spark, tables, f"{tmp_folder}/twice", runs=2)
+    assert sorted(r.line for r in twice.collect()) == once
