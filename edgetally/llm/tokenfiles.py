@@ -11,14 +11,10 @@ expands only the symbols it needs.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,68 +27,155 @@ from edgetally.sources.tables import read_table
 END_ID = 1
 BLOCK_IDS = 1 << 20
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+KNOWN_UNITS = 1 << 20
 ENCODED_AT_ONCE = 4096
-#: Lower-case letters of the Latin blocks, then ASCII marks other than the apostrophe.
-LATIN_WORD = re.compile("([a-zß-öø-ɏ]+)([!-&(-/:-@]*)")
+
+BLANK, LETTER, MARK, OTHER = range(4)
+#: What each byte is by itself: blank, ASCII letter, ASCII mark other than the apostrophe, or anything else.
+BYTE_KINDS = np.full(256, OTHER, dtype=np.uint8)
+BYTE_KINDS[[10, 32]] = BLANK
+BYTE_KINDS[65:91] = BYTE_KINDS[97:123] = LETTER
+BYTE_KINDS[33:48] = BYTE_KINDS[58:65] = BYTE_KINDS[91:97] = BYTE_KINDS[123:127] = MARK
+BYTE_KINDS[39] = OTHER
 
 BLOCK_SCHEMA = ("part int, block int, part_start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
                 "base int, width int, rules binary, rule_lengths binary, symbols binary")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering words already seen.
+    """Encodes texts with a tokenizer that drops white space, remembering what it has seen.
 
     Such a tokenizer gives a text the ids of its space-separated pieces in turn, so each
-    distinct piece needs encoding once. The memory is emptied when it is full. If the
-    tokenizer also lower-cases and splits letters from marks, a Latin word goes straight to
-    its vocabulary, past clean-up and splitting, and is shared by "Word" and "word,".
+    distinct piece needs encoding once. If the tokenizer also lower-cases and parts letters
+    from marks, pieces of ASCII marks and Latin letters are cut into runs of either, so that
+    "Word" and "(word)," share an entry.
+
+    Units are told apart by 64-bit hashes, and only new ones become Python strings. When
+    more than ``limit`` are known, the half that was found in the fewest slices is forgotten.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = KNOWN_UNITS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores.
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[str, bytes] = {}
-        self.words = None
+        self.kinds = BYTE_KINDS.copy()
         steps = f"{self.tokenizer.normalizer} {self.tokenizer.pre_tokenizer}"
-        if "Lowercase" in steps and r"[\p{L}]+" in steps:
-            self.words = Tokenizer(self.tokenizer.model)
-            self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def learn(self, pieces: Iterable[str], tokenizer) -> None:
-        new = [p for p in pieces if p not in self.known]
-        for i in range(0, len(new), ENCODED_AT_ONCE):
-            some = new[i:i + ENCODED_AT_ONCE]
-            for piece, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = array("I", e.ids).tobytes()
-
-    def pieces_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of distinct pieces, as 32-bit integers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        if self.words:
-            plain = {p: m.groups() for p in new if (m := LATIN_WORD.fullmatch(p.lower()))}
-            self.learn({word for word, _ in plain.values()}, self.words)
-            self.learn({marks for _, marks in plain.values()}, self.tokenizer)
-            for piece, (word, marks) in plain.items():
-                self.known[piece] = self.known[word] + self.known[marks]
-        self.learn(new, self.tokenizer)
-        return [self.known[p] for p in pieces]
+        special = [t.content.encode()[0] for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_runs = ("Lowercase" in steps and r"[\p{L}]+" in steps
+                        and not (BYTE_KINDS[special] == LETTER).any())
+        if self.by_runs:
+            self.kinds[special] = OTHER
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            suffix = self.tokenizer.model.end_of_word_suffix
+            self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.closing[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+        else:
+            self.kinds[self.kinds != BLANK] = OTHER
+        self.hashes = np.empty(0, dtype=np.uint64)
+        self.starts = self.sizes = self.uses = np.empty(0, dtype=np.int64)
+        self.ids = np.empty(0, dtype=np.uint32)
+
+    def units(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes with plain letters in lower case, the start, end and kind of each unit,
+        and each text's offset."""
+        data, offsets = textbytes.flat_bytes(column)
+        kinds, shown = self.kinds[data], data
+        if self.by_runs:
+            shown = textbytes.LOWER[data]
+            # Latin letters of two bytes: the lead byte is C3, 97 and B7 are signs, capitals end before 9F.
+            lead = np.flatnonzero(data == 0xC3)
+            second = data[lead + 1]
+            letter = (second != 0x97) & (second != 0xB7)
+            kinds[lead[letter]] = kinds[lead[letter] + 1] = LETTER
+            shown[lead[letter & (second < 0x9F)] + 1] += 32
+            # A piece that holds anything else stays whole and as it is.
+            first, last = runs(kinds != BLANK, offsets)
+            others = np.concatenate(([0], np.cumsum(kinds == OTHER, dtype=np.int32)))
+            whole = others[last] > others[first]
+            edge = np.zeros(len(data) + 1, dtype=np.int8)
+            edge[first[whole]] += 1
+            edge[last[whole]] -= 1
+            whole = np.cumsum(edge[:-1], dtype=np.int8) > 0
+            kinds[whole], shown[whole] = OTHER, data[whole]
+        starts, ends = runs(kinds, offsets)
+        return shown, starts, ends, kinds[starts], offsets
+
+    def encode_units(self, units: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the units in turn, and how many each has."""
+        if letters:
+            # Words joined by spaces are parted again by the tokens that can only close a word.
+            joined = [" ".join(units[i:i + ENCODED_AT_ONCE]) for i in range(0, len(units), ENCODED_AT_ONCE)]
+            ids = np.concatenate([np.array(e.ids, dtype=np.uint32)
+                                  for e in self.letters.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(units):
+                return ids, np.diff(ends, prepend=0)
+        found = [e.ids for i in range(0, len(units), ENCODED_AT_ONCE) for e in
+                 self.tokenizer.encode_batch_fast(units[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+        return np.array([x for ids in found for x in ids], dtype=np.uint32), np.array([len(x) for x in found])
+
+    def learn(self, hashes: np.ndarray, units: list[str], letters: bool) -> None:
+        """Add new units; ``hashes`` ascend."""
+        if not units:
+            return
+        ids, sizes = self.encode_units(units, letters)
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.hashes, self.sizes = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes)
+        self.uses, self.ids = np.insert(self.uses, at, 0), np.concatenate((self.ids, ids))
+
+    def forget(self) -> None:
+        """Keep the half of the units that was found in most slices."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:self.limit // 2])
+        self.ids = self.ids_of(kept).flatten().to_numpy()
+        self.hashes, self.sizes, self.uses = self.hashes[kept], self.sizes[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def ids_of(self, known: np.ndarray) -> pa.ListArray:
+        """The ids of each of some known units."""
+        sizes = self.sizes[known]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[known] - ends + sizes, sizes)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(self.ids[at]))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
-        pieces = lists.flatten().dictionary_encode()
-        found = self.pieces_ids(pieces.dictionary.to_pylist())
-        sizes, at = np.array([len(x) // 4 for x in found], dtype=np.int64), pieces.indices.to_numpy()
-        each = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(found), dtype=np.uint32)))
-        ids = each.take(pieces.indices).flatten().to_numpy()
-        ends = np.append(0, np.cumsum(sizes[at]))[lists.offsets.to_numpy()]
-        return np.split(ids, ends[1:-1])
+        shown, starts, ends, kinds, offsets = self.units(texts)
+        hashes = textbytes.word_hashes(shown, starts, ends)
+        order, first = textbytes.ordered_groups(hashes)
+        head = order[first]
+        distinct = hashes[head]
+        if len(self.hashes) > self.limit:
+            self.forget()
+        near = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        new = self.hashes[near] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
+        data = shown.tobytes()
+        for letters in (True, False):
+            some = head[new & ((kinds[head] == LETTER) == letters)]
+            self.learn(hashes[some], [data[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())],
+                       letters)
+        known = np.searchsorted(self.hashes, distinct)
+        self.uses[known] += 1
+        group = np.empty(len(order), dtype=np.int64)
+        group[order] = np.cumsum(first) - 1
+        ids = self.ids_of(known).take(pa.array(group)).flatten().to_numpy()
+        until = np.append(0, np.cumsum(self.sizes[known][group]))
+        return np.split(ids, until[np.searchsorted(starts, offsets[1:-1])])
+
+
+def runs(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of one kind other than blank that stay within one text."""
+    change = np.ones(len(kinds) + 1, dtype=bool)
+    change[1:-1] = kinds[1:] != kinds[:-1]
+    change[offsets] = True
+    bounds = np.flatnonzero(change)
+    starts, ends = bounds[:-1], bounds[1:]
+    inside = kinds[starts] != BLANK
+    return starts[inside], ends[inside]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -246,8 +329,12 @@ def file_order(docs: DataFrame) -> list[Column]:
 
 def write_token_files(docs: DataFrame, path: str, order: list[str | Column] | None = None,
                       tokenizer: str | None = None) -> None:
-    """Write the documents' ids, in ascending doc_id order unless another is given."""
-    encode_blocks(docs, order or ["doc_id"], tokenizer).write.parquet(path)
+    """Write the documents' ids, in ascending doc_id order unless another is given.
+
+    Rows without a doc_id come first. Rows that share one each count as a document and follow
+    each other in the order of a hash of their texts, so that every run writes the same ids.
+    """
+    encode_blocks(docs, order or ["doc_id", F.xxhash64("text")], tokenizer).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

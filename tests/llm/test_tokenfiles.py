@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,36 @@ def test_round_trip_equals_the_tokenizer(spark, documents, reference, tmp_folder
     assert start == sum(r.n_ids for r in spark.read.parquet(f"{tmp_folder}/tokens").collect())
 
 
+def test_forgotten_words_are_encoded_again(reference):
+    words = tf.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tf.TOKENIZER), limit=20)
+    for i in range(12):
+        texts = ODD + [f"Common, {chr(97 + i)}{chr(97 + j)}x-é{'q' * j}! {i * j}" for j in range(9)]
+        got = words.encode(pa.array(texts, pa.string()))
+        assert [x.tolist() for x in got] == [reference.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(words.hashes) < 20 + 100
+
+
+def test_pieces_stay_whole_if_case_matters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = tf.WordEncoder(path)
+    assert not words.by_runs
+    got = words.encode(pa.array(["Word", "word", ""]))
+    assert [x.tolist() for x in got] == [Tokenizer.from_file(path).encode(t).ids for t in ["Word", "word", ""]]
+
+
+def test_repeated_and_missing_ids(spark, documents, reference, tmp_folder):
+    docs = documents(["b c", "a", None, "d", "a"]).selectExpr("nullif(doc_id div 3, 0) doc_id", "text")
+    runs = []
+    for i in range(2):
+        tf.write_token_files(docs.repartition(3 + i), f"{tmp_folder}/ties{i}")
+        runs.append([tuple(r) for r in tf.read_token_files(spark, f"{tmp_folder}/ties{i}").orderBy("start").collect()])
+    assert runs[0] == runs[1] and [r[0] for r in runs[0]] == [None, None, None, 1, 1]
+    assert sorted(r[4][:-1] for r in runs[0]) == sorted(
+        reference.encode(t, add_special_tokens=False).ids for t in ["b c", "a", "", "d", "a"])
+
+
 def test_real_texts_and_empty_table(spark, documents, reference, tables, tmp_folder):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     tf.write_token_files(docs, f"{tmp_folder}/tokens")
