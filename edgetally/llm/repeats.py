@@ -8,6 +8,10 @@ round every one of them takes in its next symbol and lets its oldest go, and equ
 are found by sorting. Building the whole collection's transform in this way would take as
 many rounds as the longest text has bytes; here there are 85 whatever the texts' length.
 
+An anchor in very many places, such as one in a header that a third of all documents carry,
+would bring too much into one task. Its 100-byte strings are spread over all tasks by their
+own hashes instead, and the first place of each is found there.
+
 All comparisons use 64-bit hashes of the 100 bytes.
 """
 
@@ -17,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +35,8 @@ CONTEXT = REACH + LENGTH
 SLICE = 2 << 20
 FILTER_BITS = 28
 PIECES = 64
+HOT_PLACES = 100_000
+HOT_BITS = 16
 FIRST_ID = -(1 << 63)
 
 
@@ -88,13 +95,19 @@ def filter_slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return textbytes.mix(grams) >> np.uint64(64 - bits)
 
 
-def repeated_anchors(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit for each hash slot, set if two anchors or more fall into it.
+def has_bit(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def repeated_anchors(docs: DataFrame, bits: int = FILTER_BITS, hot: int = HOT_PLACES) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each hash slot, set if two anchors or more fall into it, and a bit for each
+    range of slots, set if one of them has more than ``hot``.
 
-    The size is fixed, so it can be sent to every task. On larger collections more slots
+    The sizes are fixed, so both can be sent to every task. On larger collections more slots
     are shared by chance: more surroundings are then compared, and results stay the same.
     """
     inner = bits - (PIECES - 1).bit_length()
+    coarse = min(inner, HOT_BITS)
 
     def number(batches):
         for batch in textbytes.slices(batches, limit=SLICE):
@@ -106,25 +119,41 @@ def repeated_anchors(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
                                               pa.array([p for _, p in parts], pa.binary())], names=["piece", "slots"])
 
     def count(batches):
-        once: dict[int, np.ndarray] = {}
-        again: dict[int, np.ndarray] = {}
+        places: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if piece not in once:
-                    once[piece], again[piece] = (np.zeros(1 << inner, dtype=bool) for _ in range(2))
+                if piece not in places:
+                    places[piece] = np.zeros(1 << inner, dtype=np.uint32)
                 slots = np.frombuffer(packed, dtype=np.uint32)
-                again[piece][slots[1:][slots[1:] == slots[:-1]]] = True
-                again[piece][slots[once[piece][slots]]] = True
-                once[piece][slots] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(again), pa.int32()), pa.array(
-            [np.packbits(x).tobytes() for x in again.values()], pa.binary())], names=["piece", "slots"])
+                first = np.flatnonzero(np.concatenate(([True], slots[1:] != slots[:-1])))
+                seen = places[piece][slots[first]].astype(np.int64) + np.diff(first, append=len(slots))
+                places[piece][slots[first]] = np.minimum(seen, hot + 2)
+        for piece, n in places.items():
+            many = (n > hot).reshape(1 << coarse, -1).any(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([np.packbits(n > 1).tobytes()]),
+                                              pa.array([np.packbits(many).tobytes()])], names=["piece", "slots", "hot"])
 
     merged = (docs.select("text").mapInArrow(number, "piece int, slots binary")
-              .repartition(PIECES, "piece").mapInArrow(count, "piece int, slots binary").collect())
-    out = np.zeros((PIECES, (1 << inner) // 8), dtype=np.uint8)
+              .repartition(PIECES, "piece").mapInArrow(count, "piece int, slots binary, hot binary").collect())
+    again, many = (np.zeros((PIECES, (1 << size) // 8), dtype=np.uint8) for size in (inner, coarse))
     for r in merged:
-        out[r["piece"]] = np.frombuffer(r["slots"], dtype=np.uint8)
-    return out.ravel()
+        again[r["piece"]], many[r["piece"]] = (np.frombuffer(r[c], dtype=np.uint8) for c in ("slots", "hot"))
+    return again.ravel(), many.ravel()
+
+
+def later_places(order: np.ndarray, first: np.ndarray, ids: np.ndarray, rows: np.ndarray,
+                 at: np.ndarray) -> np.ndarray:
+    """Those of equal strings that also start earlier: in a smaller id, or earlier in the same row.
+
+    ``order`` has equal strings together, by id, row and place; ``first`` marks where each begins.
+    """
+    if not len(order):
+        return order
+    number = np.arange(len(order))
+    own = first.copy()
+    own[1:] |= (ids[order[1:]] != ids[order[:-1]]) | (rows[order[1:]] != rows[order[:-1]])
+    head, start = (order[np.maximum.accumulate(np.where(x, number, 0))] for x in (first, own))
+    return order[(ids[order] != ids[head]) | (at[order] != at[start])]
 
 
 def joined(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,8 +170,8 @@ def joined(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return rows[first], starts[first], (reach - apart)[last]
 
 
-SURROUNDINGS = pa.schema([("gram", pa.int64()), ("id", pa.int64()), ("at", pa.int64()), ("left", pa.int16()),
-                          ("right", pa.int16()), ("context", pa.binary()), ("end", pa.int64())])
+SURROUNDINGS = pa.schema([("gram", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("at", pa.int64()),
+                          ("left", pa.int16()), ("right", pa.int16()), ("context", pa.binary()), ("end", pa.int64())])
 
 
 def batch_of(gram: np.ndarray, *columns) -> pa.RecordBatch:
@@ -152,37 +181,58 @@ def batch_of(gram: np.ndarray, *columns) -> pa.RecordBatch:
         for c, kind in zip((gram.view(np.int64), *columns), SURROUNDINGS)], schema=SURROUNDINGS)
 
 
-def surroundings(docs: DataFrame, bits: int) -> DataFrame:
-    """What surrounds each repeated anchor, or the spans already known to repeat.
+def string_hashes(grams: np.ndarray, first: np.ndarray, size: np.ndarray | int, longest: int) -> np.ndarray:
+    """Hashes of strings of up to ``longest`` bytes from the hashes of the grams that cover them."""
+    key = np.zeros(len(first), dtype=np.uint64) + np.asarray(size, dtype=np.uint64)
+    for shift in range(0, longest, GRAM):
+        key = textbytes.mix(key * np.uint64(0x9E3779B97F4A7C15) + grams[first + np.minimum(shift, size - GRAM)])
+    return key
+
+
+def surroundings(docs: DataFrame, bits: int, hot: int) -> DataFrame:
+    """What surrounds each repeated anchor, each string of a hot anchor (without a context), and
+    the spans already known to repeat (with an end).
 
     Equal surroundings within a slice are told apart here: only the first is passed on, and
-    the others come out as repeated spans without a context.
+    the others come out as repeated spans. Strings of hot anchors are treated alike.
     """
-    filter_ = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, bits))
+    filter_ = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, bits, hot))
+    range_bits = np.uint64(max(0, bits - (PIECES - 1).bit_length() - HOT_BITS))
 
     def gather(batches):
-        known = filter_.value
+        known, many = filter_.value
         for batch in textbytes.slices(batches, limit=SLICE):
-            ids = batch.column("id").to_numpy()
+            ids, texts = batch.column("id").to_numpy(), batch.column("row").to_numpy()
             found = Anchors(batch.column("text"))
             grams, slot = found.grams, filter_slots(found.grams[found.at], bits)
-            often = (known[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
-            at, row, first, last = (x[often] for x in (found.at, found.row, found.first, found.last))
+            often = has_bit(known, slot)
+            at, row, first, last, slot = (x[often] for x in (found.at, found.row, found.first, found.last, slot))
             place = at - found.offsets[row]
             # Order by document and place, so that the first of equal surroundings is the earliest.
-            order = np.lexsort((place, ids[row]))
-            at, row, place, first, last = at[order], row[order], place[order], first[order], last[order]
+            order = np.lexsort((place, texts[row], ids[row]))
+            at, row, place, first, last, slot = (x[order] for x in (at, row, place, first, last, slot))
             left, right = at - first, last - at + REACH
             size = left + GRAM + right
-            key = (left * LENGTH + right).astype(np.uint64)
-            for shift in range(0, CONTEXT, GRAM):
-                key = textbytes.mix(key * np.uint64(0x9E3779B97F4A7C15) + grams[first + np.minimum(shift, size - GRAM)])
-            sorted_, new = textbytes.ordered_groups(key)
-            head = sorted_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            repeats = sorted_[(ids[row[sorted_]] != ids[row[head]]) | (place[sorted_] != place[head])]
-            rows, starts, ends = joined(row[repeats], (place - left)[repeats], (place - left + size)[repeats])
+            key = textbytes.mix(string_hashes(grams, first, size, CONTEXT) + left.astype(np.uint64))
+            repeats = later_places(*textbytes.ordered_groups(key), ids[row], texts[row], place)
+            yield spans_of(ids, texts, row[repeats], (place - left)[repeats], (place - left + size)[repeats])
             ask = np.ones(len(at), dtype=bool)
             ask[repeats] = False
+            crowd = has_bit(many, slot >> range_bits)
+            # Each string of a hot anchor by itself.
+            some = np.flatnonzero(ask & crowd)
+            number = (last - first + 1)[some]
+            each = np.repeat(some, number)
+            step = np.arange(len(each)) - np.repeat(np.cumsum(number) - number, number)
+            key, start = string_hashes(grams, first[each] + step, LENGTH, LENGTH), (place - left)[each] + step
+            order, new = textbytes.ordered_groups(key)
+            repeats = later_places(order, new, ids[row[each]], texts[row[each]], start)
+            yield spans_of(ids, texts, row[each][repeats], start[repeats], start[repeats] + LENGTH)
+            alone = np.ones(len(each), dtype=bool)
+            alone[repeats] = False
+            owner = row[each][alone]
+            yield batch_of(key[alone], ids[owner], texts[owner], start[alone], None, None, None, None)
+            ask &= ~crowd
             at, row, place, left, right = at[ask], row[ask], place[ask], left[ask], right[ask]
             padded = np.concatenate((np.zeros(REACH, np.uint8), found.data, np.zeros(REACH, np.uint8)))
             column = np.arange(CONTEXT)
@@ -191,17 +241,20 @@ def surroundings(docs: DataFrame, bits: int) -> DataFrame:
             context = context * ((column >= REACH - left[:, None]) & (column < REACH + GRAM + right[:, None]))
             binary = pa.BinaryArray.from_buffers(pa.binary(), len(at), [
                 None, pa.py_buffer((np.arange(len(at) + 1) * CONTEXT).astype(np.int32)), pa.py_buffer(context.tobytes())])
-            yield batch_of(grams[at], ids[row], place, left, right, binary, None)
-            yield batch_of(textbytes.mix(rows * 31 + starts), ids[rows], starts, None, None, None, ends)
+            yield batch_of(grams[at], ids[row], texts[row], place, left, right, binary, None)
 
-    return docs.mapInArrow(gather, "gram bigint, id bigint, at bigint, left smallint, right smallint, "
+    def spans_of(ids, texts, rows, starts, ends):
+        rows, starts, ends = joined(rows, starts, ends)
+        return batch_of(textbytes.mix(rows * 31 + starts), ids[rows], texts[rows], starts, None, None, None, ends)
+
+    return docs.mapInArrow(gather, "gram bigint, id bigint, row bigint, at bigint, left smallint, right smallint, "
                                    "context binary, end bigint")
 
 
-def repeated_strings(ids: np.ndarray, at: np.ndarray, grams: np.ndarray, left: np.ndarray, right: np.ndarray,
+def repeated_strings(ids: np.ndarray, rows: np.ndarray, at: np.ndarray, grams: np.ndarray, left: np.ndarray, right: np.ndarray,
                      context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last column of each context (rows in order of document and place within an
-    anchor) whose string also occurs in an earlier row; -1 where there is none."""
+    """First and last column of each context (in order of document and place within an anchor)
+    whose string also starts earlier; -1 where there is none."""
     first_hit, last_hit = np.full(len(ids), -1), np.full(len(ids), -1)
     base = textbytes.PLACE_VALUES[1]
     gone = np.uint64(pow(int(base), LENGTH, 1 << 64))
@@ -216,36 +269,50 @@ def repeated_strings(ids: np.ndarray, at: np.ndarray, grams: np.ndarray, left: n
             window -= gone * textbytes.BYTE_VALUES[columns[start - 1]]
         inside = np.flatnonzero((REACH - start <= left) & (start <= right))
         order, first = textbytes.ordered_groups(textbytes.mix(window[inside] ^ grams[inside]))
-        order = inside[order]
-        head = order[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-        again = order[(ids[order] != ids[head]) | (at[order] != at[head])]
+        again = later_places(inside[order], first, ids, rows, at)
         first_hit[again] = np.where(first_hit[again] < 0, start, first_hit[again])
         last_hit[again] = start
     return first_hit, last_hit
 
 
-def repeated_spans(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Spans of bytes covered by strings that also start earlier: id, start, end.
+def repeated_spans(docs: DataFrame, bits: int = FILTER_BITS, hot: int = HOT_PLACES) -> DataFrame:
+    """Spans of bytes covered by strings that also start earlier: id, row, start, end.
 
-    ``docs`` has id and text. Spans of one document may overlap. Each row of contexts with the
-    same anchor is compared in one task, which holds 184 bytes for each distinct surrounding.
+    ``docs`` has id, row (which tells apart texts of one id) and text. Spans of one document may
+    overlap. The contexts of an anchor with up to ``hot`` places are compared in one task, which
+    holds 184 bytes for each; strings of other anchors are looked at one after another.
     """
-    result = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    result = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+
+    def settle(table):
+        ids, rows, at, grams, left, right = (
+            table.column(c).to_numpy() for c in ("id", "row", "at", "gram", "left", "right"))
+        context = np.frombuffer(b"".join(table.column("context").to_pylist()), np.uint8).reshape(-1, CONTEXT)
+        first, last = repeated_strings(ids, rows, at, grams.view(np.uint64), left, right, context)
+        hit = first >= 0
+        start = at[hit] - REACH
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            ids[hit], rows[hit], start + first[hit], start + last[hit] + LENGTH)], schema=result)
 
     def compare(batches):
-        def settle(table):
-            ids, at, grams, left, right = (table.column(c).to_numpy() for c in ("id", "at", "gram", "left", "right"))
-            context = np.frombuffer(b"".join(table.column("context").to_pylist()), np.uint8).reshape(-1, CONTEXT)
-            first, last = repeated_strings(ids, at, grams.view(np.uint64), left, right, context)
-            hit = first >= 0
-            start = at[hit] - REACH
-            return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(start + first[hit]),
-                                               pa.array(start + last[hit] + LENGTH)], schema=result)
-
         held: list[pa.RecordBatch] = []
+        # Where the latest string was first seen, and where it was first seen in the latest row.
+        seen = np.empty((4, 0), dtype=np.int64)
         for batch in batches:
-            known = batch.filter(batch.column("context").is_null())
-            yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "at", "end")], schema=result)
+            plain = batch.column("context").is_null()
+            known = batch.filter(pc.and_(plain, batch.column("end").is_valid()))
+            yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "row", "at", "end")], schema=result)
+            strings = batch.filter(pc.and_(plain, batch.column("end").is_null()))
+            if strings.num_rows:
+                new = np.array([strings.column(c).to_numpy() for c in ("gram", "id", "row", "at")])
+                grams, ids, rows, at = both = np.concatenate((seen, new), axis=1)
+                first = np.concatenate(([True], grams[1:] != grams[:-1]))
+                own = first | np.concatenate(([True], (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])))
+                again = later_places(np.arange(len(ids)), first, ids, rows, at)
+                again = again[again >= seen.shape[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    ids[again], rows[again], at[again], at[again] + LENGTH)], schema=result)
+                seen = both[:, [np.flatnonzero(first)[-1], np.flatnonzero(own)[-1]]]
             batch = batch.filter(batch.column("context").is_valid())
             if not batch.num_rows:
                 continue
@@ -259,20 +326,22 @@ def repeated_spans(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
         if held:
             yield settle(pa.Table.from_batches(held))
 
-    return (surroundings(docs, bits).repartition("gram").sortWithinPartitions("gram", "id", "at")
-            .mapInArrow(compare, "id bigint, start bigint, end bigint"))
+    return (surroundings(docs, bits, hot).repartition("gram").sortWithinPartitions("gram", "id", "row", "at")
+            .mapInArrow(compare, "id bigint, row bigint, start bigint, end bigint"))
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False, bits: int = FILTER_BITS) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = False, bits: int = FILTER_BITS,
+                   hot: int = HOT_PLACES) -> DataFrame:
     """What is left of every document without the passages that already occur earlier.
 
     Earlier means a smaller doc_id, or the same document and an earlier start. Returns doc_id,
     n_bytes, n_removed, n_spans (runs of removed bytes), kept_sha256 and, if wanted, the kept
-    bytes. A null text counts as empty. A null doc_id comes before all others, and rows that
-    repeat a doc_id count as one document: they do not remove each other.
+    bytes. A null text counts as empty. A null doc_id comes before all others. Rows that repeat a
+    doc_id are documents of their own, none of them earlier: they do not remove each other.
     """
-    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"), "text")
-    found = repeated_spans(rows.select("id", "text"), bits).groupBy("id").agg(
+    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"),
+                       F.xxhash64("text").alias("row"), "text")
+    found = repeated_spans(rows.select("id", "row", "text"), bits, hot).groupBy("id", "row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches):
@@ -292,7 +361,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False, bits: int = FILTER_
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:5 + with_text])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(found, "id", "left").select("doc_id", "text", "starts", "ends").mapInArrow(
+    return rows.join(found, ["id", "row"], "left").select("doc_id", "text", "starts", "ends").mapInArrow(
         cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
              + ", kept binary" * with_text)
 

@@ -38,6 +38,15 @@ def test_matches_brute_force(spark, documents):
     docs = documents(texts, first_id=-20).withColumnRenamed("lang", "id").repartition(5)
     check(docs, list(enumerate(texts, -20)))
     check(docs, list(enumerate(texts, -20)), bits=12)
+    check(docs, list(enumerate(texts, -20)), hot=1)
+
+
+def test_header_shared_by_a_third_of_the_documents(spark, documents):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    header = text(130)
+    texts = [(header if i % 3 == 0 else "") + text(rng.randrange(60, 200)) for i in range(3000)]
+    check(documents(texts).repartition(6), list(enumerate(texts)), hot=50)
 
 
 def test_repeated_and_null_ids(spark, documents):
@@ -45,6 +54,11 @@ def test_repeated_and_null_ids(spark, documents):
     docs = documents([long, long, long]).selectExpr("if(doc_id = 2, 1, nullif(doc_id, 0)) doc_id", "text")
     got = sorted((str(r.doc_id), r.n_removed) for r in repeats.remove_repeats(docs).collect())
     assert got == [("1", len(long)), ("1", len(long)), ("None", 0)]
+    other = "something else that has no passage in common with it, and is long enough to be looked at, as it has to be"
+    apart = documents([long + long, other, long + other]).selectExpr("1L doc_id", "text")
+    for hot in (1, 1000):
+        got = sorted((r.n_bytes, r.n_removed) for r in repeats.remove_repeats(apart, hot=hot).collect())
+        assert got == sorted([(2 * len(long), len(long)), (len(other), 0), (len(long + other), 0)])
     twice = documents([long, long]).selectExpr("1L doc_id", "text")
     assert [r.n_removed for r in repeats.remove_repeats(twice).collect()] == [0, 0]
     assert repeats.remove_repeats(documents([])).count() == 0
