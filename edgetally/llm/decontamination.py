@@ -1,8 +1,10 @@
 """Find passages of test sets in training documents with suffix arrays.
 
 Every task builds a suffix array over the words of a bounded shard of documents and
-looks every suffix of the test items up by binary search. The depth of a search is
-the longest verbatim match of that suffix; its interval lists all places in the shard.
+looks every suffix of the test items up by binary search, equal ones once. The depth of a
+search is the longest verbatim match of that suffix; its interval lists all places in the
+shard. Matches at successive places are joined a bounded number at a time, so that a text
+and an item which repeat one word over and over need no more memory than others.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from edgetally.sources.tables import read_table
 
 WINDOW_WORDS = 10
 MAX_TEST_BYTES = 64 << 20
+JOINED_AT_ONCE = 1 << 20
 
 
 def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,16 +65,17 @@ def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
     return order, padded
 
 
-def longest_matches(order: np.ndarray, padded: np.ndarray, tests: np.ndarray,
-                    depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every test suffix (rows of word ranks, 0 at their end or where unknown):
-    the length of its longest match, up to ``depth``, and the interval of suffixes that have it."""
-    low = np.zeros(len(tests), dtype=np.int64)
-    high = np.full(len(tests), len(order), dtype=np.int64)
-    length = np.zeros(len(tests), dtype=np.int64)
-    live = np.arange(len(tests))
-    for step in range(depth):
-        wanted = tests[live, step]
+def longest_matches(order: np.ndarray, padded: np.ndarray, words: np.ndarray, starts: np.ndarray,
+                    sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every test suffix, given by its first word in ``words`` (ranks, 0 where unknown): the length
+    of its longest match, up to its size, and the interval of suffixes that have it."""
+    low = np.zeros(len(starts), dtype=np.int64)
+    high = np.full(len(starts), len(order), dtype=np.int64)
+    length = np.zeros(len(starts), dtype=np.int64)
+    live = np.arange(len(starts))
+    for step in range(int(sizes.max(initial=0))):
+        live = live[step < sizes[live]]
+        wanted = words[starts[live] + step]
         bounds = []
         for side in (0, 1):
             a, b = low[live].copy(), high[live].copy()
@@ -100,17 +104,74 @@ class TestItems:
         hashes, firsts = textbytes.words_of(pa.array(texts, pa.string()))
         counts = np.diff(firsts)
         self.ids, self.window = np.array([str(i) for i in ids], dtype=object), window
-        self.vocabulary, flat = np.unique(hashes, return_inverse=True)
-        self.item = np.repeat(np.arange(len(counts)), counts)
-        self.needed = np.minimum(counts, window)[self.item]
-        place = np.arange(len(flat))[:, None] + np.arange(window)
-        inside = place < firsts[1:][self.item][:, None]
-        self.suffixes = np.where(inside, np.append(flat, 0)[np.minimum(place, len(flat))] + 1, 0)
+        self.vocabulary, words = np.unique(hashes, return_inverse=True)
+        self.words = words.astype(np.int32)
+        #: The item of each word, and the size of a window that starts there.
+        self.item = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self.needed = np.minimum(counts, window).astype(np.int32)[self.item]
+        begin = np.flatnonzero(np.arange(len(words)) + self.needed <= firsts[1:][self.item])
+        key = self.needed[begin].astype(np.uint64)
+        for step in range(window):
+            inside = step < self.needed[begin]
+            word = self.vocabulary[self.words[np.where(inside, begin + step, 0)]] if len(begin) else key
+            key = textbytes.mix(key * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, word, np.uint64(0)))
+        order, first = textbytes.ordered_groups(key)
+        #: Places of equal windows side by side, and where each distinct window's places start.
+        self.places = begin[order].astype(np.int32)
+        self.cuts = np.append(np.flatnonzero(first), len(order))
 
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word and size of each distinct window."""
+        starts = self.places[self.cuts[:-1]]
+        return starts, self.needed[starts]
 
-def scan_shard(items: TestItems, texts: pa.Array) -> dict[str, np.ndarray]:
-    """Matches in one shard: words and hit words of each document, and for each longest
-    verbatim match its document, item, first word in the document and length in words."""
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def longest_per_item(items: TestItems, places: np.ndarray, found: np.ndarray, row_ends: np.ndarray,
+                     at_once: int = JOINED_AT_ONCE) -> np.ndarray:
+    """Document, item, first place and length of the longest verbatim match of each document and item.
+
+    ``places`` are the places in the shard at which the distinct windows ``found`` occur.
+    """
+    line = np.argsort(places, kind="stable")
+    places, found = places[line], found[line]
+    pairs = np.diff(items.cuts)[found]
+    # All windows of a place belong to one part.
+    last = np.searchsorted(places, places, "right") - 1
+    part = np.cumsum(pairs)[last] // at_once
+    best = np.empty((4, 0), dtype=np.int64)
+    # Matches that reach the end of a part: test word, place, and the windows before it in the same match.
+    open_ = np.empty((3, 0), dtype=np.int64)
+    for a, b in zip(*(lambda x: (x, np.append(x[1:], len(part))))(np.unique(part, return_index=True)[1])):
+        test = items.places[ranges(items.cuts[found[a:b]], pairs[a:b])].astype(np.int64)
+        place = np.repeat(places[a:b], pairs[a:b])
+        test, place, before = np.concatenate((open_, [test, place, np.zeros_like(test)]), axis=1)
+        # Windows of one item that match at successive places are parts of one longer match.
+        line = np.lexsort((test, place - test))
+        test, place, before = test[line], place[line], before[line]
+        new = np.ones(len(test), dtype=bool)
+        new[1:] = (np.diff(test) != 1) | (np.diff(place) != 1) | (np.diff(items.item[test]) != 0)
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(test)) - 1
+        more = end - begin + before[begin]
+        start = place[begin] - before[begin]
+        reach = place[end] == places[b - 1]
+        open_ = np.array([test[end][reach], place[end][reach], more[reach]])
+        best = np.concatenate((best, [np.searchsorted(row_ends, start, "left"), items.item[test[begin]], start,
+                                      more + items.needed[test[begin]]]), axis=1)
+        best = best[:, np.lexsort((best[2], -best[3], best[1], best[0]))]
+        best = best[:, np.concatenate(([True], (np.diff(best[:2]) != 0).any(axis=0)))]
+    return best
+
+
+def scan_shard(items: TestItems, texts: pa.Array, with_matches: bool = True) -> dict[str, np.ndarray]:
+    """Matches in one shard: words and hit words of each document and, if wanted, the longest
+    verbatim match of each document and item: both, its first word in the document and its length."""
     hashes, firsts = textbytes.words_of(texts)
     rows = np.repeat(np.arange(len(texts)), np.diff(firsts))
     # A word's rank is its own number in the shard; an end mark after each text keeps
@@ -123,32 +184,27 @@ def scan_shard(items: TestItems, texts: pa.Array) -> dict[str, np.ndarray]:
     at = np.arange(len(hashes)) + rows
     marked[at] = rank
     sa, padded = suffix_array(marked, items.window)
-    known = np.zeros(len(items.vocabulary) + 1, dtype=np.uint64)
+    known = np.zeros(len(items.vocabulary), dtype=np.uint64)
     if len(distinct):
         near = np.minimum(np.searchsorted(distinct, items.vocabulary), len(distinct) - 1)
-        known[1:] = np.where(distinct[near] == items.vocabulary, near + 2, 0)
-    length, low, high = longest_matches(sa, padded, known[items.suffixes], items.window)
-    enough = np.flatnonzero((length >= items.needed) & (items.needed > 0))
-    spans = high[enough] - low[enough]
-    test = np.repeat(enough, spans)
-    run = np.cumsum(spans)
-    places = sa[np.arange(run[-1] if len(run) else 0) - np.repeat(run - spans, spans) + np.repeat(low[enough], spans)]
+        known = np.where(distinct[near] == items.vocabulary, near + 2, 0).astype(np.uint64)
+    starts, sizes = items.windows()
+    length, low, high = longest_matches(sa, padded, known[items.words], starts, sizes)
+    # Distinct windows of one size share no place, so a place is listed once for each size at most.
+    whole = np.flatnonzero(length == sizes)
+    spans = high[whole] - low[whole]
+    found, places = np.repeat(whole, spans), sa[ranges(low[whole], spans)]
     row_ends = firsts[1:] + np.arange(len(texts))
-    doc = np.searchsorted(row_ends, places, "left")
-    word = places - doc
+    word = places - np.searchsorted(row_ends, places, "left")
     cover = np.zeros(len(hashes) + 1, dtype=np.int64)
     np.add.at(cover, word, 1)
-    np.add.at(cover, word + items.needed[test], -1)
+    np.add.at(cover, word + sizes[found], -1)
     hit = np.concatenate(([0], np.cumsum(np.cumsum(cover[:-1]) > 0)))
-    # Suffixes of one item that match at successive places are parts of one longer match.
-    line = np.lexsort((test, places - test))
-    test, places, doc, word = test[line], places[line], doc[line], word[line]
-    first = np.ones(len(test), dtype=bool)
-    first[1:] = (np.diff(test) != 1) | (np.diff(places) != 1) | (np.diff(items.item[test]) != 0)
-    begin = np.flatnonzero(first)
-    return {"words": np.diff(firsts), "hits": hit[firsts[1:]] - hit[firsts[:-1]], "doc": doc[begin],
-            "item": items.item[test[begin]], "word": (word - firsts[:-1][doc])[begin],
-            "length": np.diff(np.append(begin, len(test))) - 1 + items.needed[test[begin]]}
+    out = {"words": np.diff(firsts), "hits": hit[firsts[1:]] - hit[firsts[:-1]]}
+    if with_matches:
+        doc, item, start, size = longest_per_item(items, places, found, row_ends)
+        out |= {"doc": doc, "item": item, "word": start - doc - firsts[:-1][doc], "length": size}
+    return out
 
 
 def load_items(tests: DataFrame, window: int, max_bytes: int = MAX_TEST_BYTES) -> TestItems:
@@ -178,9 +234,8 @@ def find_contamination(docs: DataFrame, tests: DataFrame, window: int = WINDOW_W
         for batch in textbytes.slices(batches):
             found = scan_shard(known, batch.column("text"))
             names = [[] for _ in range(batch.num_rows)]
-            pairs = np.unique(found["doc"] * (len(known.ids) + 1) + found["item"])
-            for pair in pairs:
-                names[pair // (len(known.ids) + 1)].append(known.ids[pair % (len(known.ids) + 1)])
+            for doc, item in zip(found["doc"].tolist(), found["item"].tolist()):
+                names[doc].append(known.ids[item])
             longest = np.lexsort((found["item"], found["word"], -found["length"], found["doc"]))
             docs_hit, at = np.unique(found["doc"][longest], return_index=True)
             best = dict(zip(docs_hit.tolist(), longest[at].tolist()))
@@ -209,7 +264,7 @@ def remove_contaminated(docs: DataFrame, tests: DataFrame, window: int = WINDOW_
 
     def keep(batches):
         for batch in textbytes.slices(batches):
-            yield batch.filter(pa.array(scan_shard(items.value, batch.column("text"))["hits"] == 0))
+            yield batch.filter(pa.array(scan_shard(items.value, batch.column("text"), False)["hits"] == 0))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -1,8 +1,10 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edgetally.llm import decontamination as dc
@@ -53,6 +55,33 @@ def test_longest_match_is_reported(spark, documents):
     assert (row.longest_match, row.match_start, row.match_item) == (7, 1, "7")
 
 
+def test_one_word_repeated_needs_little_memory():
+    import tracemalloc
+
+    items = dc.TestItems([1, 2], ["echo " * 110, "echo " * 12 + "end"], 10)
+    texts = pa.array(["echo " * 80_000, "x " + "echo " * 12 + "end"])
+    tracemalloc.start()
+    found = dc.scan_shard(items, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20
+    got = list(zip(*(found[c].tolist() for c in ("doc", "item", "word", "length"))))
+    assert got == [(0, 0, 0, 110), (0, 1, 0, 12), (1, 0, 1, 12), (1, 1, 1, 13)]
+    assert found["hits"].tolist() == [80_000, 13]
+
+
+def test_matches_joined_in_small_parts(monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choices("abc", [6, 2, 1], k=n))
+    items = dc.TestItems(list(range(6)), [text(n) for n in (2, 3, 8, 20, 30, 30)], 4)
+    texts = pa.array([text(60) for _ in range(8)])
+    found, whole = [], dc.longest_per_item
+    for at_once in (1, 7, 1 << 20):
+        monkeypatch.setattr(dc, "longest_per_item", partial(whole, at_once=at_once))
+        found.append({k: v.tolist() for k, v in dc.scan_shard(items, texts).items()})
+    assert found[0] == found[1] == found[2] and len(found[0]["doc"]) > 20
+
+
 def test_empty_tables_and_size_limit(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.find_contamination(documents(["a b"]), none).first().contaminated is False
