@@ -13,7 +13,7 @@ import contextlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +143,17 @@ def read_side_file_lines(folder: str) -> set[str]:
     return lines
 
 
+def ship_files(spark: SparkSession, folder: str, fmt: str) -> list[str]:
+    """Send the files of a written table to every executor; returns the names tasks pass to ``SparkFiles.get``.
+
+    Files are added one by one, as a cluster takes no local folders.
+    """
+    paths = spark.read.format(fmt).load(folder).inputFiles()
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return [path.rsplit("/", 1)[-1] for path in paths]
+
+
 def ship_side_file(df: DataFrame, column: str, folder: str) -> str:
     """Write one text line per row of ``column`` to ``folder`` with a single
     writer and register the folder with ``SparkContext.addFile``; returns the

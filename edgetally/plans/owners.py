@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edgetally.functions import minute_start
 from edgetally.operators.accesslog import LOG_ROW, dedup_records, valid_log_rows
 from edgetally.operators.extensions import (
-    filter_by_side_file, map_partitions_with, ship_side_file,
+    filter_by_side_file, map_partitions_with, ship_files, ship_side_file,
 )
 from edgetally.operators.joins import MAX_SHIPPED_BYTES, require_small
 from edgetally.operators.owners import (
@@ -127,10 +127,10 @@ class OwnerLookup:
     releases it.
     """
 
-    def __init__(self, name: str):
+    def __init__(self, names: list[str]):
         import pyarrow.dataset as ds
         from pyspark import SparkFiles
-        table = ds.dataset(SparkFiles.get(name), format="parquet").to_table(
+        table = ds.dataset([SparkFiles.get(name) for name in names], format="parquet").to_table(
             columns=["domain_key", "user_id"])
         self.owners = dict(zip(table.column("domain_key").to_pylist(),
                                table.column("user_id").to_pylist()))
@@ -155,8 +155,7 @@ def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
     path = lookup_path or shared_dir(spark, "owner-lookup")
     resolve_owners(owners).write.mode("overwrite").parquet(path)
     require_small(spark.read.parquet(path), max_bytes)
-    spark.sparkContext.addFile(path, recursive=True)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
+    names = ship_files(spark, path, "parquet")
     keyed = rows.withColumn("_key", domain_key("domain"))
 
     def enrich(resource: OwnerLookup, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -166,7 +165,7 @@ def per_partition_owner_lookup(spark: SparkSession, tables_dir: str,
 
     schema = "topic_partition int, log_offset bigint, event_ts timestamp, domain string, " \
              "traffic bigint, user_id string"
-    return map_partitions_with(keyed, lambda: OwnerLookup(name), enrich, schema)
+    return map_partitions_with(keyed, lambda: OwnerLookup(names), enrich, schema)
 
 
 def unregistered_domain_lines(spark: SparkSession, tables_dir: str,

@@ -1,6 +1,7 @@
 """Each batch job against the DuckDB statement of what it returns."""
 
 import pytest
+from pyspark import SparkContext
 
 from edgetally.plans import counters, logs, owners, students, text
 from tests.compare import diff, duck, oracle_sql, rows_of_duck, rows_of_spark
@@ -68,3 +69,16 @@ def test_job_matches_oracle(spark, request, name, which):
 def test_table_too_large_to_ship_is_an_error(spark, tables, job):
     with pytest.raises(ValueError, match="too large to ship"):
         job(spark, tables, max_bytes=1000)
+
+
+@pytest.mark.parametrize("name", ["per_partition_owner_lookup"])
+def test_tables_are_shipped_as_files(spark, tables, monkeypatch, name):
+    """Spark sends local folders to tasks only when it runs on one machine."""
+    add = SparkContext.addFile
+
+    def add_file(context, path, recursive=False):
+        assert not recursive
+        add(context, path)
+
+    monkeypatch.setattr(SparkContext, "addFile", add_file)
+    assert JOBS[name](spark, tables).count() > 0
