@@ -122,18 +122,15 @@ def map_partitions_with(df: DataFrame, open_resource: Callable[[], object],
     return map_frames(df, run, schema)
 
 
-def read_side_file_lines(folder: str) -> set[str]:
-    """All lines of the text files of a shipped folder, exact text.
+def read_side_file_lines(paths: Iterable[str]) -> set[str]:
+    """All lines of shipped text files, exact text.
 
     Lines end with a newline; only that newline is removed, so spaces and a
     carriage return inside a value are kept.
     """
-    import os
     lines: set[str] = set()
-    for name in sorted(os.listdir(folder)):
-        if name.startswith((".", "_")):
-            continue
-        with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+    for path in paths:
+        with open(path, encoding="utf-8", newline="") as f:
             text = f.read()
         if not text:
             continue
@@ -154,28 +151,21 @@ def ship_files(spark: SparkSession, folder: str, fmt: str) -> list[str]:
     return [path.rsplit("/", 1)[-1] for path in paths]
 
 
-def ship_side_file(df: DataFrame, column: str, folder: str) -> str:
+def ship_side_file(df: DataFrame, column: str, folder: str) -> list[str]:
     """Write one text line per row of ``column`` to ``folder`` with a single
-    writer and register the folder with ``SparkContext.addFile``; returns the
-    name tasks pass to ``SparkFiles.get``."""
+    writer and ship it with ``ship_files``."""
     df.select(column).coalesce(1).write.mode("overwrite").text(folder)
-    df.sparkSession.sparkContext.addFile(folder, recursive=True)
-    return folder.rstrip("/").rsplit("/", 1)[-1]
+    return ship_files(df.sparkSession, folder, "text")
 
 
-def filter_by_side_file(df: DataFrame, column: str, shipped_name: str, keep_listed: bool) -> DataFrame:
-    """Keep rows whose ``column`` is (or is not) a line of the shipped file.
+def filter_by_side_file(df: DataFrame, column: str, shipped: list[str], keep_listed: bool) -> DataFrame:
+    """Keep rows whose ``column`` is (or is not) a line of the shipped files.
 
-    Each Python worker reads the file once and reuses the set for every
-    batch it processes.
+    Each task reads the files once and uses the set for all its batches.
     """
-    cache: dict[str, set[str]] = {}
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import SparkFiles
-        if shipped_name not in cache:
-            cache[shipped_name] = read_side_file_lines(SparkFiles.get(shipped_name))
-        listed = cache[shipped_name]
+        listed = read_side_file_lines(SparkFiles.get(name) for name in shipped)
         for pdf in batches:
             hit = pdf[column].isin(listed)
             yield pdf[hit] if keep_listed else pdf[~hit]

@@ -177,5 +177,5 @@ def unregistered_domain_lines(spark: SparkSession, tables_dir: str,
     listed = owners.where(F.col("domain").isNotNull())
     require_small(listed.select("domain"), max_bytes)
     folder = side_dir or shared_dir(spark, "registered-domains")
-    name = ship_side_file(listed, "domain", folder)
-    return filter_by_side_file(rows.select(*LOG_ROW), "domain", name, keep_listed=False)
+    names = ship_side_file(listed, "domain", folder)
+    return filter_by_side_file(rows.select(*LOG_ROW), "domain", names, keep_listed=False)

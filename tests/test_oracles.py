@@ -71,7 +71,7 @@ def test_table_too_large_to_ship_is_an_error(spark, tables, job):
         job(spark, tables, max_bytes=1000)
 
 
-@pytest.mark.parametrize("name", ["per_partition_owner_lookup"])
+@pytest.mark.parametrize("name", ["per_partition_owner_lookup", "unregistered_domain_lines"])
 def test_tables_are_shipped_as_files(spark, tables, monkeypatch, name):
     """Spark sends local folders to tasks only when it runs on one machine."""
     add = SparkContext.addFile
