@@ -31,31 +31,19 @@ def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[p
         return [change(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
                 for f in fields]
 
-    out = df.select(*as_(df.schema.fields, F.unix_micros)).mapInPandas(run, T.StructType([plain(f) for f in schema.fields]))
-    return out.select(*as_(schema.fields, F.timestamp_micros))
-
+    # pandas makes numbers of a column that has only nulls.
+    texts = {f.name: object for f in schema.fields if isinstance(f.dataType, T.StringType)}
 
-def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
-    """Run a user function over whole (key, event-time window) groups.
+    def typed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.astype(texts) for frame in run(frames))
 
-    ``fn`` receives a pandas frame holding one or more complete windows --
-    every row of each, with the ``key`` column and ``window_start``; times are
-    microseconds since 1970 -- and returns a frame matching ``schema``. Write it
-    with ``frame.groupby([...])`` to stay vectorized, or wrap a function of
-    one window with ``per_window``.
+    out = df.select(*as_(df.schema.fields, F.unix_micros)).mapInPandas(typed, T.StructType([plain(f) for f in schema.fields]))
+    return out.select(*as_(schema.fields, F.timestamp_micros))
 
-    The rows are hash-partitioned on (key, window) and sorted within each
-    partition, then streamed through Arrow batches; a window reaches ``fn``
-    only once its last row has passed, so a task holds one open window plus
-    one batch. Where windows are too large for that, use ``windowfunctions``.
-    """
-    start = F.timestamp_seconds(F.floor(F.unix_seconds(ts_col) / window_s) * window_s)
-    df = rows.withColumn("window_start", start)
-    group = [key, "window_start"]
-    out_schema = (schema if isinstance(schema, T.StructType)
-                  else rows.sparkSession.createDataFrame([], schema).schema)
 
+def on_whole_groups(fn: Callable[[pd.DataFrame], pd.DataFrame], group: list[str],
+                    names: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pass batches, in which a group's rows follow one another, to ``fn`` as frames of whole groups."""
     def tail_mask(pdf: pd.DataFrame) -> pd.Series:
         mask = pd.Series(True, index=pdf.index)
         for c in group:
@@ -80,12 +68,36 @@ def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
             ready = pdf[~tail]
             held = [pdf[tail]]
             if len(ready):
-                yield fn(ready)[out_schema.names]
+                yield fn(ready)[names]
         if held:
-            yield fn(pd.concat(held, ignore_index=True))[out_schema.names]
+            yield fn(pd.concat(held, ignore_index=True))[names]
+
+    return run
+
+
+def window_apply(rows: DataFrame, key: str, ts_col: str, window_s: int,
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
+    """Run a user function over whole (key, event-time window) groups.
+
+    ``fn`` receives a pandas frame holding one or more complete windows --
+    every row of each, with the ``key`` column and ``window_start``; times are
+    microseconds since 1970 -- and returns a frame matching ``schema``. Write it
+    with ``frame.groupby([...])`` to stay vectorized, or wrap a function of
+    one window with ``per_window``.
+
+    The rows are hash-partitioned on (key, window) and sorted within each
+    partition, then streamed through Arrow batches; a window reaches ``fn``
+    only once its last row has passed, so a task holds one open window plus
+    one batch. Where windows are too large for that, use ``windowfunctions``.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(ts_col) / window_s) * window_s)
+    df = rows.withColumn("window_start", start)
+    group = [key, "window_start"]
+    out_schema = (schema if isinstance(schema, T.StructType)
+                  else rows.sparkSession.createDataFrame([], schema).schema)
 
     grouped = df.repartition(*group).sortWithinPartitions(*group)
-    return map_frames(grouped, run, out_schema)
+    return map_frames(grouped, on_whole_groups(fn, group, out_schema.names), out_schema)
 
 
 def per_window(fn: Callable[[object, object, pd.DataFrame], Iterable[tuple]],

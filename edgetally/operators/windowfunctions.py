@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from edgetally.operators.extensions import map_frames, window_apply
+from edgetally.operators.extensions import map_frames, on_whole_groups, window_apply
 
 #: States that a task holds before it passes them on.
 HELD_STATES = 100_000
@@ -41,26 +40,36 @@ def _fields(rows: DataFrame, columns: str) -> list[T.StructField]:
 
 
 def window_states(rows: DataFrame, key: str, ts: str, window_s: int, function: WindowFunction) -> DataFrame:
-    """One state per window and task: key, window_start, the state's columns and ``seen``, the
-    latest time that the task has met."""
+    """One state per window and task: key, window_start, the state's columns and ``seen``, a time
+    in the window: the latest that the task has met, or the window's start if that lies elsewhere."""
     group = [key, "window_start"]
     start = F.timestamp_seconds(F.floor(F.unix_micros(ts) / (window_s * 1_000_000)) * window_s)
     schema = T.StructType([rows.schema[key], T.StructField("window_start", T.TimestampType()),
                            *_fields(rows, function.state), T.StructField("seen", T.TimestampType())])
+    span = window_s * 1_000_000
 
     def accumulate(frames):
-        held, seen = [], None
+        held, size, latest = [], 0, None
+
+        def states():
+            whole = function.merge(pd.concat(held, ignore_index=True), group) if len(held) > 1 else held[0]
+            seen = whole["window_start"]
+            return whole.assign(seen=seen.where(seen != latest // span * span, latest))[schema.names]
+
         for frame in frames:
             if frame.empty:
                 continue
             held.append(function.accumulate(frame, group))
-            seen = max(frame[ts].max(), seen or frame[ts].max())
-            if len(held) > 1:
-                held = [function.merge(pd.concat(held, ignore_index=True), group)]
-            if len(held[0]) > HELD_STATES:
-                yield held.pop().assign(seen=seen)[schema.names]
+            size += len(held[-1])
+            latest = max(frame[ts].max(), latest or frame[ts].max())
+            if size > HELD_STATES:
+                whole = states()
+                held, size = [whole.drop(columns="seen")], len(whole)
+                if size > HELD_STATES // 2:
+                    yield whole
+                    held, size = [], 0
         if held:
-            yield held[0].assign(seen=seen)[schema.names]
+            yield states()
 
     return map_frames(rows.where(F.col(ts).isNotNull()).withColumn("window_start", start), accumulate, schema)
 
@@ -78,31 +87,16 @@ def apply_to_stream(rows: DataFrame, key: str, ts: str, window_s: int, function:
                     allowed_disorder: str = "10 seconds") -> DataFrame:
     """The same over a stream, in append mode: a window's result comes once, when it has closed.
 
-    A window's state is kept with a timer that goes off when event time, less
-    ``allowed_disorder``, has passed its end; later rows of the window are dropped. States are
-    made before the shuffle, so a busy key sends one row per window and task. ``rows`` must not
-    have a watermark of their own.
+    States are made before the shuffle, so a busy key sends one row per window and task, and are
+    kept until event time, less ``allowed_disorder``, has passed the window's end; later rows of
+    the window are dropped. The function then runs over many closed windows at once. ``rows``
+    must not have a watermark of their own.
     """
-    states = (window_states(rows, key, ts, window_s, function).withWatermark("seen", allowed_disorder)
-              .withColumn("window", F.unix_micros("window_start")).drop("window_start"))
-    group, kept = [key, "window_start"], _fields(rows, function.state)
-    result = T.StructType([rows.schema[key], T.StructField("window_start", T.LongType()), *_fields(rows, function.schema)])
-
-    def step(of, frames, state):
-        name, window = of[0], int(of[1])
-        closes = (window // 1_000_000 + window_s) * 1000
-        known = [pd.DataFrame([state.get], columns=[f.name for f in kept])] if state.exists else []
-        if state.hasTimedOut:
-            state.remove()
-            yield function.finish(known[0].assign(**{key: name, "window_start": window}), group)[result.names]
-        elif state.getCurrentWatermarkMs() < closes:
-            whole = pd.concat([*known, *frames], ignore_index=True).assign(**{key: name, "window_start": window})
-            merged = function.merge(whole, group)
-            # Column by column, so that each value keeps its type.
-            values = (merged[f.name].iloc[0] for f in kept)
-            state.update(tuple(v.item() if hasattr(v, "item") else v for v in values))
-            state.setTimeoutTimestamp(closes - 1)
-
-    out = states.groupBy(key, "window").applyInPandasWithState(
-        step, result, T.StructType(kept), "append", GroupStateTimeout.EventTimeTimeout)
-    return out.withColumn("window_start", F.timestamp_micros("window_start"))
+    group, kept = [key, "window_start"], [f.name for f in _fields(rows, function.state)]
+    closed = (window_states(rows, key, ts, window_s, function).withWatermark("seen", allowed_disorder)
+              .groupBy(key, F.window("seen", f"{window_s} seconds").alias("_window"))
+              .agg(F.collect_list(F.struct(*kept)).alias("_states"))
+              .select(key, F.col("_window.start").alias("window_start"), F.inline("_states")))
+    schema = T.StructType([rows.schema[key], T.StructField("window_start", T.TimestampType()), *_fields(rows, function.schema)])
+    return map_frames(closed, on_whole_groups(lambda frame: function.finish(function.merge(frame, group), group),
+                                              group, schema.names), schema)

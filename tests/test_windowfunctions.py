@@ -63,3 +63,14 @@ def test_stream_gives_closed_windows_once_after_a_restart(spark, tmp_folder):
         query.awaitTermination()
     last = max(v[1] for v in VALUES)
     assert result(spark.read.parquet(f"{tmp_folder}/out")) == expected(VALUES, upto=last - 10)
+
+
+def test_stream_passes_many_closed_windows_at_once(spark, tmp_folder):
+    rows(spark, [(f"d{i}", t, i) for i in range(500) for t in (1.0, 100.0)]).write.parquet(f"{tmp_folder}/in")
+    at_once = SPREAD._replace(finish=lambda f, group: f.assign(spread=len(f)))
+    stream = spark.readStream.schema(ROWS).parquet(f"{tmp_folder}/in")
+    (wf.apply_to_stream(stream, "domain", "event_ts", 60, at_once).writeStream.format("parquet")
+     .option("path", f"{tmp_folder}/out").option("checkpointLocation", f"{tmp_folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    closed = spark.read.parquet(f"{tmp_folder}/out")
+    assert closed.count() == 500 and closed.where("spread > 10").count() > 400
