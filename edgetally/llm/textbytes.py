@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+#: Bytes of words that are hashed together.
+GROUP_BYTES = 32 << 10
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -85,18 +87,30 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word: byte values weighted by their place in the word."""
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
+    """A 64-bit hash of each word: byte values weighted by their place in the word.
+
+    Words are taken in groups of some kilobytes, so that what is worked on stays in the
+    processor's cache and memory does not grow with the text.
+    """
+    out = np.empty(len(starts), dtype=np.uint64)
     lengths = ends - starts
     run = np.cumsum(lengths)
-    place = np.arange(run[-1]) - np.repeat(run - lengths, lengths)
-    source = place + np.repeat(starts, lengths)
-    far = place >= len(PLACE_VALUES)
-    weight = PLACE_VALUES[np.where(far, 0, place)]
-    if far.any():
-        weight[far] = mix(place[far] + 1000) | np.uint64(1)
-    return mix(np.add.reduceat(BYTE_VALUES[data[source]] * weight, run - lengths))
+    first = 0
+    while first < len(starts):
+        before = run[first] - lengths[first]
+        stop = max(first + 1, int(np.searchsorted(run, before + GROUP_BYTES, "right")))
+        own = run[first:stop] - lengths[first:stop] - before
+        place = np.arange(run[stop - 1] - before) - np.repeat(own, lengths[first:stop])
+        source = place + np.repeat(starts[first:stop], lengths[first:stop])
+        far = place >= len(PLACE_VALUES)
+        if far.any():
+            weight = PLACE_VALUES[np.where(far, 0, place)]
+            weight[far] = mix(place[far] + 1000) | np.uint64(1)
+        else:
+            weight = PLACE_VALUES[place]
+        out[first:stop] = np.add.reduceat(BYTE_VALUES[data[source]] * weight, own)
+        first = stop
+    return mix(out)
 
 
 def words_of(column: pa.Array, members: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
