@@ -209,19 +209,22 @@ def compress(ids: np.ndarray, base: int, least: int = 8, rounds: int = 6,
         often = np.flatnonzero(count >= least)
         if len(often) > max_rules - made:
             often = often[np.argsort(-count[often], kind="stable")[:max_rules - made]]
-        holder = np.zeros(1 << bits, dtype=np.uint64)
-        holder[slot] = pairs
-        name = np.full(1 << bits, -1, dtype=np.int64)
+        name = np.full(1 << bits, -1, dtype=np.int32)
         name[often] = np.arange(len(often))
-        chosen = (name[slot] >= 0) & (holder[slot] == pairs)
+        # Of different pairs in one slot, the last is chosen.
+        at = np.flatnonzero(name[slot] >= 0)
+        holder, frequent, held = np.zeros(1 << bits, dtype=np.uint64), pairs[at], slot[at]
+        holder[held] = frequent
+        at = at[holder[held] == frequent]
         # Of pairs that overlap, take every other one from the left.
-        at = np.flatnonzero(chosen)
         if not len(at):
             break
         starts = np.concatenate(([True], np.diff(at) > 1))
         run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used, number = np.unique(name[slot[at]], return_inverse=True)
+        found = name[slot[at]]
+        used = np.flatnonzero(np.bincount(found, minlength=len(often)))
+        number = np.searchsorted(used, np.arange(len(often)))[found]
         if len(at) < least * len(used) // 4 or len(at) < len(seq) // 100:
             break
         pair = holder[often[used]]
