@@ -10,6 +10,8 @@ adds up what all blocks have seen and answers every block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,60 +24,56 @@ from edgetally.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
 SLICE = 2 << 20
-TUNING_ROWS = 200
-TUNING_BYTES = 1 << 20
 PIECES = 32
+#: What texts tell about weights is kept to such parts, so that sums do not depend on their order.
+GRAIN = 2.0 ** -10
 HELD_OUT = (7, 2)
 
 
-def context_counts(texts: DataFrame) -> np.ndarray:
-    """Bit counts of all contexts in the texts, each task's own table summed piece by piece."""
-    cells = (2 << mixingmodel.SLOT_BITS) * len(mixingmodel.ORDERS)
+def summed(texts: DataFrame, measure: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``measure`` (a vector) over tallies of all texts, added up piece by piece."""
+    size += -size % PIECES
 
     def count(batches):
         total = None
-        for batch in textbytes.slices(batches, limit=SLICE):
-            stream = mixingmodel.Stream(batch.column("text"))
-            keys = stream.keys[stream.scored]
-            order, at, times = mixingmodel.distinct(keys)
-            own = mixingmodel.count_bits(keys[order[at]], times)
+        for found in mixingmodel.tallies(b.column("text") for b in textbytes.slices(batches, limit=SLICE)):
+            own = measure(*found)
             total = own if total is None else total + own
         if total is not None:
+            total = np.pad(total, (0, size - len(total)))
             yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(
-                [x.astype(np.float32).tobytes() for x in np.split(total.ravel(), PIECES)], pa.binary())], names=["piece", "counts"])
+                [x.tobytes() for x in np.split(total, PIECES)], pa.binary())], names=["piece", "total"])
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                total[piece] = total.get(piece, 0) + np.frombuffer(packed, np.float32).astype(np.float64)
+                total[piece] = total.get(piece, 0) + np.frombuffer(packed)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
-            [x.tobytes() for x in total.values()], pa.binary())], names=["piece", "counts"])
+            [x.tobytes() for x in total.values()], pa.binary())], names=["piece", "total"])
 
-    out = np.zeros((PIECES, cells // PIECES))
-    for r in (texts.select("text").mapInArrow(count, "piece int, counts binary")
-              .repartition(PIECES, "piece").mapInArrow(add, "piece int, counts binary").toLocalIterator()):
-        out[r["piece"]] = np.frombuffer(r["counts"])
-    return out.reshape(len(mixingmodel.ORDERS), -1)
+    out = np.zeros((PIECES, size // PIECES))
+    for r in (texts.select("text").mapInArrow(count, "piece int, total binary")
+              .repartition(PIECES, "piece").mapInArrow(add, "piece int, total binary").collect()):
+        out[r["piece"]] = np.frombuffer(r["total"])
+    return out.ravel()
 
 
 def train(docs: DataFrame, learns: Column) -> mixingmodel.Model:
-    """Predictors count all learnable texts; weights are tuned on at most 200 of them, up to 1 MB.
-
-    A tuning text's own bits are taken out of the counts while it is learned from.
-    """
+    """A model of all learnable texts: they are read once to count contexts, once to fit weights."""
     known = docs.where(learns)
-    counts = context_counts(known)
+    orders = len(mixingmodel.ORDERS)
+    counts = summed(known, lambda keys, times, _: mixingmodel.count_bits(keys, times).ravel(),
+                    orders * (2 << mixingmodel.SLOT_BITS)).reshape(orders, -1)
     model = mixingmodel.Model(counts)
-    tuning = (known.where((F.octet_length("text") > 0) & (F.octet_length("text") <= TUNING_BYTES // 20))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text").limit(TUNING_ROWS).collect())
-    room = TUNING_BYTES
-    for (text,) in tuning:
-        room -= len(text.encode())
-        if room < 0:
-            break
-        stream = mixingmodel.Stream(pa.array([text]))
-        model.learn(counts, stream.keys[stream.scored])
+    shared = docs.sparkSession.sparkContext.broadcast((model, counts.astype(np.float32)))
+
+    def evidence(keys: np.ndarray, times: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        start, counts = shared.value
+        return np.rint(start.evidence(counts, keys, times, texts) / GRAIN) * GRAIN
+
+    model.settle(summed(known, evidence, model.evidence_size))
+    shared.destroy()
     return model
 
 
@@ -144,9 +142,7 @@ def score_documents(docs: DataFrame, held_out: tuple[int, int] = HELD_OUT) -> Da
         spelled, symbols = [], []
         for batch in textbytes.slices(texts.to_batches(), limit=SLICE):
             stream = mixingmodel.Stream(batch.column("text"))
-            order, at, times = mixingmodel.distinct(stream.keys)
-            chance = np.empty(len(order))
-            chance[order] = np.repeat(model.value.log10(stream.keys[order[at]]), times)
+            chance = model.value.spell(stream.keys)
             chance[~stream.scored] = 0
             spelled.append(np.add.reduceat(chance, stream.tokens))
             symbols.append(stream.stop - stream.begin)

@@ -65,6 +65,30 @@ def test_long_tokens_cost_all_their_symbols(spark, documents):
     assert spelled < -1000 and score == pytest.approx(spelled, abs=10)
 
 
+def test_weights_are_learned_from_every_text(spark, documents):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
+    # Made-up texts: many short ones, and one of 90 kB.
+    texts = [" ".join(rng.choices(words, k=20)) for _ in range(400)] + [" ".join(rng.choices(words, k=15000)), None]
+    docs = documents(texts).repartition(3)
+    model = scoring.train(docs, scoring.fold(7) != 2)
+    learned = [x or "" for i, x in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert max(map(len, learned)) > 80000
+    start = mixingmodel.Model(np.zeros((len(mixingmodel.ORDERS), 2 << mixingmodel.SLOT_BITS)))
+    # Every bit of every word, of the space after it and of each text's end mark.
+    symbols = sum(len(x) + (x != "") + 1 for x in learned)
+    assert model.seen.sum() - start.seen.sum() == pytest.approx(8 * symbols)
+    assert (model.weights != start.weights).any()
+
+
+def test_remembered_chances_are_those_of_the_model():
+    stream = mixingmodel.Stream(pa.array(["the cat sat on the mat and the cat sat", None, "the hat"]))
+    keys = stream.keys[stream.scored]
+    model = mixingmodel.Model(mixingmodel.count_bits(keys, np.ones(len(keys))))
+    assert model.spell(keys) == pytest.approx(model.log10(keys))
+    assert model.spell(keys[::-1]) == pytest.approx(model.log10(keys[::-1]))
+
+
 def test_probabilities_of_all_symbols_sum_to_one():
     stream = mixingmodel.Stream(pa.array(["the cat sat on the mat", "the hat"]))
     keys = stream.keys[stream.scored]
