@@ -52,22 +52,26 @@ def train(sample: Sample, epochs: int = EPOCHS, rate: float = RATE) -> tuple[np.
     rng = np.random.default_rng(0)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (1 << HASH_BITS, WIDTH)).astype(np.float32)
     output = np.zeros((WIDTH, 2), dtype=np.float32)
-    bags = []
+    # All texts' slots lie in two arrays with room for the most there can be. Memory is taken only
+    # as they fill up, and given back as a whole; many small arrays would leave the heap in pieces.
+    room = sum(len(text.encode()) for text in sample.texts) * (1 + len(GRAMS))
+    all_slots, all_shares, ends = np.empty(room, np.int32), np.empty(room, np.float32), [0]
     for text in sample.texts:
         slots = np.concatenate([s[a[0]:b[0]] for s, a, b in features(
             *textbytes.flat_bytes(pa.array([text])))] or [np.empty(0, np.int64)])
         slots, counts = np.unique(slots, return_counts=True)
-        bags.append((slots, (counts / max(1, counts.sum())).astype(np.float32)))
+        ends.append(ends[-1] + len(slots))
+        all_slots[ends[-2]:ends[-1]], all_shares[ends[-2]:ends[-1]] = slots, counts / max(1, counts.sum())
     labels = np.array(sample.labels)
     if len(set(sample.labels)) < 2:
         return np.zeros(1 << HASH_BITS, np.float32), log_odds(sample.share)
     weight = len(labels) / 2 / np.bincount(labels, minlength=2)
-    steps = epochs * len(bags)
+    steps = epochs * len(labels)
     for step in range(steps):
-        if step % len(bags) == 0:
-            turn = rng.permutation(len(bags))
-        i = turn[step % len(bags)]
-        slots, share = bags[i]
+        if step % len(labels) == 0:
+            turn = rng.permutation(len(labels))
+        i = turn[step % len(labels)]
+        slots, share = all_slots[ends[i]:ends[i + 1]], all_shares[ends[i]:ends[i + 1]]
         if not len(slots):
             continue
         hidden = share @ vectors[slots]

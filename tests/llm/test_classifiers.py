@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 import zlib
 
 import pytest
@@ -63,3 +65,28 @@ def test_low_quality_documents_are_dropped(spark, tables):
     scored = quality.score_quality(docs, labels).where("predicted = 1")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in scored.collect()}
+
+
+TRAINING = """
+import random
+from edgetally.llm import quality
+from edgetally.llm.labelling import Sample
+
+def memory():
+    with open("/proc/self/statm") as f:
+        return int(f.read().split()[1]) * 4096
+
+# Made-up texts of random letters, 3 kB each.
+rng = random.Random(1)
+texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=3000)) for _ in range(2000)]
+quality.train(Sample(texts[:5], [0, 1, 0, 1, 0], 0.5), epochs=1)
+before = memory()
+quality.train(Sample(texts, [i % 2 for i in range(2000)], 0.5), epochs=1)
+print(memory() - before)
+"""
+
+
+def test_training_gives_its_memory_back():
+    left = subprocess.run([sys.executable, "-c", TRAINING], capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout
+    assert int(left) < 64 << 20
